@@ -60,3 +60,29 @@ def kafka_lines(records: DataFrame, keep: Sequence[str] = ("topic", "partition",
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies are identical rows."""
     return records.dropDuplicates(["topic", "partition", "offset"])
+
+
+# DuckDB: ``value`` bytes decoded as UTF-8 with an invalid tail of one or two
+# bytes replaced by one U+FFFD, as Spark's ``make_valid_utf8`` does for the
+# payloads in the tables (a lone Latin-1 byte, a cut multi-byte sequence, 0xFF).
+DECODED_VALUE_SQL = (
+    "coalesce(try(decode(value)), "
+    "try(decode(value[1:octet_length(value) - 1])) || chr(65533), "
+    "try(decode(value[1:octet_length(value) - 2])) || chr(65533))"
+)
+
+
+def tokens_sql(line: str) -> str:
+    """DuckDB: unnest the Java-split tokens of ``line`` (a null line gives none)."""
+    return (
+        f"unnest(CASE WHEN {line} <> '' AND rtrim({line}, ' ') = '' THEN []::VARCHAR[] "
+        f"ELSE string_split(rtrim({line}, ' '), ' ') END)"
+    )
+
+
+def token_count_sql(line: str) -> str:
+    """DuckDB: number of Java-split tokens of ``line``; 0 for a null line."""
+    return (
+        f"coalesce(CASE WHEN {line} <> '' AND rtrim({line}, ' ') = '' THEN 0 "
+        f"ELSE len(string_split(rtrim({line}, ' '), ' ')) END, 0)"
+    )

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.time import epoch_ms
 from streamtally.operators.counts import batch_counts
-from streamtally.operators.ranges import end_or, join_intervals
 from streamtally.operators.totals import flagged_totals, running_totals
 from streamtally.operators.windows import window_running_totals, window_sums
+from streamtally.plans.runs import counted_lines, last_tick_at_or_before, run_ticks, runs_of
 from streamtally.plans.common import (
     LOG_END_MS,
     SLIDE_MS,
@@ -24,7 +24,7 @@ from streamtally.plans.common import (
     WINDOW_MS,
     socket_tokens,
 )
-from streamtally.sources.tables import job_runs, socket_lines
+from streamtally.sources.tables import socket_lines
 
 BATCH_JOB = "sock_batch"
 RUNNING_JOB = "sock_running"
@@ -32,41 +32,6 @@ CHANGED_JOB = "sock_changed"
 WINDOW_JOB = "sock_window"
 
 
-def runs_of(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """``run_id, started, stopped``: the runs of ``job``, an open run ending at the log's end."""
-    return (
-        job_runs(spark, data_dir)
-        .where(F.col("job") == job)
-        .select("run_id", "started", end_or(F.col("stopped"), LOG_END_MS).alias("stopped"))
-    )
-
-
-def counted_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Lines that arrived while a run was up (``started <= arrival < stopped``), with the run."""
-    return join_intervals(lines, "arrival", runs, "started", "stopped")
-
-
-def first_tick_after(ts: Column | str, interval_ms: int) -> Column:
-    """First multiple of the interval strictly after ``ts``."""
-    ms = epoch_ms(ts)
-    b = F.lit(int(interval_ms))
-    return ms - F.pmod(ms, b) + b
-
-
-def last_tick_at_or_before(ts: Column | str, interval_ms: int) -> Column:
-    """Last multiple of the interval at or before ``ts``."""
-    ms = epoch_ms(ts)
-    return ms - F.pmod(ms, F.lit(int(interval_ms)))
-
-
-def run_ticks(runs: DataFrame, interval_ms: int) -> DataFrame:
-    """``run_id, batch_ms``: every multiple t of the interval with started < t <= stopped."""
-    lo = first_tick_after("started", interval_ms)
-    hi = last_tick_at_or_before("stopped", interval_ms)
-    step = F.lit(int(interval_ms)).cast("bigint")
-    return runs.where(hi >= lo).select("run_id", F.explode(F.sequence(lo, hi, step)).alias("batch_ms"))
-
-
 def _job_tokens(spark: SparkSession, data_dir: str, job: str, keep=()) -> DataFrame:
     runs = runs_of(spark, data_dir, job)
     lines = socket_lines(spark, data_dir).select("arrival", "line")
