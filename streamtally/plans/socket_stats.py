@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 
 from streamtally.functions.text import java_split
 from streamtally.functions.time import batch_end
-from streamtally.operators.ranges import join_intervals
+from streamtally.operators.ranges import bounded_broadcast, join_intervals
 from streamtally.operators.tokenize import split_words
 from streamtally.operators.windows import window_ends, window_sums
 from streamtally.plans.common import (
@@ -366,7 +366,7 @@ def socket_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     end = F.coalesce(F.col("stopped"), F.timestamp_millis(F.lit(LOG_END_MS)))
     runs = job_runs(spark, data_dir).select("job", "run_id", "started", end.alias("stopped"))
-    return runs.join(F.broadcast(jobs), "job")
+    return runs.join(bounded_broadcast(jobs, MAX_RUNS), "job")
 
 
 def socket_downtime_lost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
