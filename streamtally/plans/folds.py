@@ -50,7 +50,7 @@ def fold_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FOLD_STATE_SQL = """
-WITH b AS (SELECT endpoint, (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms FROM socket_lines),
+WITH b AS (SELECT endpoint, ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms FROM socket_lines),
 c AS (SELECT endpoint, batch_ms, count(*) AS n FROM b GROUP BY ALL),
 ticks AS (SELECT unnest(generate_series(min(batch_ms), max(batch_ms), 5000)) AS t FROM b),
 firsts AS (SELECT endpoint, min(batch_ms) AS f FROM c GROUP BY endpoint),
@@ -86,7 +86,7 @@ def fold_state_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FOLD_STATE_KEYED_SQL = f"""
-WITH recs AS (SELECT (epoch_ms("timestamp") // 10000 + 1) * 10000 AS batch_ms, {DECODED_VALUE_SQL} AS line
+WITH recs AS (SELECT ((epoch_us("timestamp") // 1000) // 10000 + 1) * 10000 AS batch_ms, {DECODED_VALUE_SQL} AS line
               FROM kafka_records WHERE topic = 'tally.main'),
 delta AS (SELECT batch_ms, word, count(*) AS cnt FROM (SELECT batch_ms, {tokens_sql("line")} AS word FROM recs)
           GROUP BY ALL),

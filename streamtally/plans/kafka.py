@@ -69,7 +69,7 @@ def kafka_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KAFKA_BATCH_COUNTS_SQL = f"""
 SELECT batch_ms, word, count(*)::BIGINT AS cnt FROM (
-  SELECT (epoch_ms("timestamp") // 10000 + 1) * 10000 AS batch_ms, {tokens_sql("line")} AS word
+  SELECT ((epoch_us("timestamp") // 1000) // 10000 + 1) * 10000 AS batch_ms, {tokens_sql("line")} AS word
   FROM (SELECT "timestamp", {DECODED_VALUE_SQL} AS line FROM kafka_records))
 GROUP BY ALL
 """
@@ -94,7 +94,7 @@ def kafka_topic_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KAFKA_TOPIC_BATCH_COUNTS_SQL = f"""
-SELECT topic, (epoch_ms("timestamp") // 10000 + 1) * 10000 AS batch_ms, count(*)::BIGINT AS records,
+SELECT topic, ((epoch_us("timestamp") // 1000) // 10000 + 1) * 10000 AS batch_ms, count(*)::BIGINT AS records,
        sum(coalesce(octet_length(value), 0))::BIGINT AS value_bytes,
        count(*) FILTER (WHERE value IS NULL)::BIGINT AS tombstones,
        sum({token_count_sql("line")})::BIGINT AS tokens
@@ -145,7 +145,7 @@ def kafka_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KAFKA_PUBLISH_SQL = f"""
 SELECT 'tally.counts' AS topic, NULL::BLOB AS key, '(' || word || ',' || count(*) || ')' AS value
-FROM (SELECT (epoch_ms("timestamp") // 10000 + 1) * 10000 AS batch_ms, {tokens_sql("line")} AS word
+FROM (SELECT ((epoch_us("timestamp") // 1000) // 10000 + 1) * 10000 AS batch_ms, {tokens_sql("line")} AS word
       FROM (SELECT "timestamp", {DECODED_VALUE_SQL} AS line FROM kafka_records WHERE topic = 'tally.main'))
 GROUP BY batch_ms, word
 """
@@ -369,11 +369,11 @@ _KAFKA_RUNS_SQL = f"""
 runs AS (SELECT run_id, started, coalesce(stopped, TIMESTAMPTZ '2024-03-04 12:00:00+00') AS stopped
          FROM job_runs WHERE job = '{{job}}'),
 r2 AS (SELECT *, lag(stopped) OVER (ORDER BY started) AS prev_stopped,
-              (epoch_ms(started) // 10000 + 1) * 10000 AS first_b, epoch_ms(stopped) // 10000 * 10000 AS last_b
+              ((epoch_us(started) // 1000) // 10000 + 1) * 10000 AS first_b, (epoch_us(stopped) // 1000) // 10000 * 10000 AS last_b
        FROM runs),
 recs AS (SELECT "timestamp" AS ts, {DECODED_VALUE_SQL} AS line FROM kafka_records WHERE topic IN ({{topics}})),
 placed AS (SELECT r.run_id, k.ts >= r.started AS in_run, r.first_b, r.last_b,
-                  CASE WHEN k.ts >= r.started THEN (epoch_ms(k.ts) // 10000 + 1) * 10000 ELSE r.first_b END AS batch_ms,
+                  CASE WHEN k.ts >= r.started THEN ((epoch_us(k.ts) // 1000) // 10000 + 1) * 10000 ELSE r.first_b END AS batch_ms,
                   k.line
            FROM recs k JOIN r2 r ON k.ts < r.stopped AND (r.prev_stopped IS NULL OR k.ts >= r.prev_stopped)),
 ticks AS (SELECT run_id, unnest(generate_series(first_b, last_b, 10000)) AS t FROM r2)

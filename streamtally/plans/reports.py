@@ -40,11 +40,11 @@ def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DELTA_SQL = f"""
-WITH tokens AS (SELECT (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms, {tokens_sql("line")} AS word
+WITH tokens AS (SELECT ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms, {tokens_sql("line")} AS word
                 FROM socket_lines),
 delta AS (SELECT batch_ms, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY ALL),
 ticks AS (SELECT unnest(generate_series(min(b), max(b), 5000)) AS t
-          FROM (SELECT (epoch_ms(arrival) // 5000 + 1) * 5000 AS b FROM socket_lines))
+          FROM (SELECT ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS b FROM socket_lines))
 """
 
 BATCH_REPORT_SQL = _DELTA_SQL + """,

@@ -106,13 +106,13 @@ runs AS (SELECT run_id, started, coalesce(stopped, TIMESTAMPTZ '2024-03-04 12:00
 counted AS (SELECT l.*, r.run_id, r.started FROM socket_lines l JOIN runs r
             ON l.arrival >= r.started AND l.arrival < r.stopped),
 tokens AS (
-  SELECT run_id, started, (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms,
+  SELECT run_id, started, ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms,
          unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
                      ELSE string_split(rtrim(line, ' '), ' ') END) AS word
   FROM counted),
 delta AS (SELECT batch_ms, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY ALL),
-ticks AS (SELECT unnest(generate_series((epoch_ms(started) // 5000 + 1) * 5000,
-                                        epoch_ms(stopped) // 5000 * 5000, 5000)) AS t FROM runs)
+ticks AS (SELECT unnest(generate_series(((epoch_us(started) // 1000) // 5000 + 1) * 5000,
+                                        (epoch_us(stopped) // 1000) // 5000 * 5000, 5000)) AS t FROM runs)
 """
 
 BATCH_WORD_COUNT_SQL = "WITH " + _RUNS_SQL.format(job=BATCH_JOB) + "SELECT * FROM delta"
@@ -139,8 +139,8 @@ CHANGED_WORD_COUNT_SQL = (
 )
 
 WINDOW_WORD_COUNT_SQL = "WITH " + _RUNS_SQL.format(job=WINDOW_JOB) + """,
-slides AS (SELECT run_id, unnest(generate_series(epoch_ms(started) // 5000 * 5000 + 10000,
-                                                 epoch_ms(stopped), 10000)) AS t FROM runs),
+slides AS (SELECT run_id, unnest(generate_series((epoch_us(started) // 1000) // 5000 * 5000 + 10000,
+                                                 (epoch_us(stopped) // 1000), 10000)) AS t FROM runs),
 run_delta AS (SELECT run_id, batch_ms, word, count(*) AS cnt FROM tokens GROUP BY ALL),
 sums AS (SELECT s.run_id, s.t, d.word, sum(d.cnt) AS s FROM slides s JOIN run_delta d
          ON d.run_id = s.run_id AND d.batch_ms > s.t - 20000 AND d.batch_ms <= s.t GROUP BY ALL),

@@ -51,7 +51,7 @@ MAX_RUNS = 10_000
 
 # DuckDB: socket tokens labelled with their 5 s batch.
 SOCKET_DELTA_SQL = f"""
-WITH tokens AS (SELECT (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms, endpoint, {tokens_sql("line")} AS word
+WITH tokens AS (SELECT ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms, endpoint, {tokens_sql("line")} AS word
                 FROM socket_lines),
 delta AS (SELECT batch_ms, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY ALL)
 """
@@ -250,7 +250,7 @@ def endpoint_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENDPOINT_BATCH_COUNTS_SQL = f"""
-SELECT endpoint, (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms, count(*)::BIGINT AS lines,
+SELECT endpoint, ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms, count(*)::BIGINT AS lines,
        sum({token_count_sql("line")})::BIGINT AS tokens, sum(length(line))::BIGINT AS chars
 FROM socket_lines GROUP BY ALL
 """
@@ -280,7 +280,7 @@ def line_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINE_SHAPE_AUDIT_SQL = """
-SELECT (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms, count(*)::BIGINT AS lines,
+SELECT ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms, count(*)::BIGINT AS lines,
        count(*) FILTER (WHERE line = '')::BIGINT AS empty_lines,
        count(*) FILTER (WHERE line <> '' AND rtrim(line, ' ') = '')::BIGINT AS blank_lines,
        count(*) FILTER (WHERE starts_with(line, ' '))::BIGINT AS leading_space,
@@ -323,7 +323,7 @@ def tick_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TICK_ACTIVITY_SUMMARY_SQL = SOCKET_DELTA_SQL + """,
-lines AS (SELECT (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms, count(*) AS n FROM socket_lines GROUP BY 1),
+lines AS (SELECT ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms, count(*) AS n FROM socket_lines GROUP BY 1),
 ticks AS (SELECT unnest(generate_series(min(batch_ms), max(batch_ms), 5000)) AS t FROM lines),
 tok AS (SELECT batch_ms, sum(cnt) AS tokens, count(*) AS dw FROM delta GROUP BY 1)
 SELECT t AS batch_ms, coalesce(l.n, 0)::BIGINT AS lines, coalesce(tok.tokens, 0)::BIGINT AS tokens,
@@ -426,9 +426,9 @@ SOCKET_JOB_TICKS_SQL = """
 WITH runs AS (SELECT r.job, r.run_id, r.started, coalesce(r.stopped, TIMESTAMPTZ '2024-03-04 12:00:00+00') AS stopped,
                      j.batch_s * 1000 AS b
               FROM job_runs r JOIN stream_jobs j ON j.job = r.job WHERE j.source = 'socket'),
-ticks AS (SELECT job, run_id, unnest(generate_series((epoch_ms(started) // b + 1) * b, epoch_ms(stopped) // b * b, b)) AS t
+ticks AS (SELECT job, run_id, unnest(generate_series(((epoch_us(started) // 1000) // b + 1) * b, (epoch_us(stopped) // 1000) // b * b, b)) AS t
           FROM runs),
-cnt AS (SELECT r.run_id, (epoch_ms(l.arrival) // r.b + 1) * r.b AS t, count(*) AS n
+cnt AS (SELECT r.run_id, ((epoch_us(l.arrival) // 1000) // r.b + 1) * r.b AS t, count(*) AS n
         FROM runs r JOIN socket_lines l ON l.arrival >= r.started AND l.arrival < r.stopped GROUP BY ALL)
 SELECT ticks.job, ticks.run_id, ticks.t AS batch_ms, coalesce(cnt.n, 0)::BIGINT AS lines
 FROM ticks LEFT JOIN cnt ON cnt.run_id = ticks.run_id AND cnt.t = ticks.t

@@ -202,7 +202,7 @@ GROUP BY ALL
 
 
 SOCKET_LINES_LANDING_SQL = """
-SELECT line_id, endpoint, arrival, line, (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms FROM socket_lines
+SELECT line_id, endpoint, arrival, line, ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms FROM socket_lines
 """
 
 KAFKA_RECORDS_LANDING_SQL = """
@@ -216,7 +216,7 @@ FROM (SELECT DISTINCT * FROM kafka_records)
 """
 
 WORD_TOTALS_UPSERT_SQL = """
-WITH t AS (SELECT (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms,
+WITH t AS (SELECT ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms,
                   unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
                               ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM socket_lines)
 SELECT word, count(*)::BIGINT AS total, min(batch_ms) AS first_batch_ms, max(batch_ms) AS last_batch_ms

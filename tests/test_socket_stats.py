@@ -40,7 +40,7 @@ def _exact(con, sql):
 def test_distinct_per_tick_within_bound(spark, mid_dir):
     con = duck(mid_dir)
     exact = _exact(con, ss.SOCKET_DELTA_SQL + """,
-        lines AS (SELECT DISTINCT (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms FROM socket_lines)
+        lines AS (SELECT DISTINCT ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms FROM socket_lines)
         SELECT l.batch_ms, count(d.word) FROM lines l LEFT JOIN delta d USING (batch_ms) GROUP BY 1""")
     got = dict(ss.approx_distinct_words_per_tick(spark, mid_dir).collect())
     assert set(got) == set(exact)
@@ -51,7 +51,7 @@ def test_distinct_per_tick_within_bound(spark, mid_dir):
 def test_distinct_per_window_within_bound(spark, mid_dir):
     con = duck(mid_dir)
     exact = _exact(con, ss.SOCKET_DELTA_SQL + """,
-        lines AS (SELECT DISTINCT (epoch_ms(arrival) // 5000 + 1) * 5000 AS batch_ms FROM socket_lines),
+        lines AS (SELECT DISTINCT ((epoch_us(arrival) // 1000) // 5000 + 1) * 5000 AS batch_ms FROM socket_lines),
         slides AS (SELECT DISTINCT 1709542795000 + n * 10000 AS t FROM lines,
                    LATERAL (SELECT unnest(generate_series((batch_ms - 1709542795000) // 10000,
                                                           (batch_ms - 1709542795000 + 19999) // 10000)) AS n)
