@@ -6,6 +6,7 @@ compute every tick in one plan.
 """
 
 from streamtally.operators.counts import assign_batches, batch_counts, batch_record_counts
+from streamtally.operators.folds import TickValues, fold_state, fold_state_keyed
 from streamtally.operators.ranges import bounded_broadcast, join_intervals
 from streamtally.operators.tokenize import record_values, split_fields, split_words, unit_weights
 from streamtally.operators.totals import changed_keys, fill_forward, flagged_totals, running_totals, totals_as_of
@@ -17,6 +18,7 @@ from streamtally.operators.windows import (
 )
 
 __all__ = [
+    "TickValues",
     "assign_batches",
     "batch_counts",
     "batch_record_counts",
@@ -24,6 +26,8 @@ __all__ = [
     "changed_keys",
     "fill_forward",
     "flagged_totals",
+    "fold_state",
+    "fold_state_keyed",
     "join_intervals",
     "record_values",
     "running_totals",

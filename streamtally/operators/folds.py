@@ -6,14 +6,19 @@ the last tick, with that tick's values (an empty list on an idle tick) and the
 state it returned at the previous tick (``None`` the first time).  Returning
 ``None`` drops the key from that tick on.
 
-Values are gathered per (key, tick) in Spark before the fold, so a key holds
-one row per tick with input, however many records fed it.  Rows are hashed to
+Spark counts each distinct value per (key, tick) before the fold, combining
+inside each map task first, so a key holds one row per tick and distinct value
+however many records fed it.  The fold receives them as :class:`TickValues`, a
+read-only list that repeats each value by its multiplicity, so memory follows
+the distinct values of a tick and not its records.  Rows are hashed to
 partitions by key and sorted by key and tick there; one Python pass per
 partition (``mapInPandas``) then folds key after key, with no per-key setup.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -22,7 +27,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-FoldFn = Callable[[tuple, list, "tuple | None"], "tuple | None"]
+FoldFn = Callable[[tuple, "TickValues", "tuple | None"], "tuple | None"]
+
+
+class TickValues(Sequence):
+    """The values one key received in one tick, as a read-only list.
+
+    Stored as distinct values with their multiplicities; indexing and
+    iteration repeat each value that many times, in no particular order (as
+    records of one batch have none).  ``items()`` gives the pairs, so a fold
+    can sum a hot key's weights without visiting every record.
+    """
+
+    __slots__ = ("_values", "_counts", "_ends")
+
+    def __init__(self, pairs: Sequence[tuple[Any, int]] = ()) -> None:
+        self._values = [v for v, _ in pairs]
+        self._counts = [int(n) for _, n in pairs]
+        self._ends = list(itertools.accumulate(self._counts))
+
+    def __len__(self) -> int:
+        return self._ends[-1] if self._ends else 0
+
+    def __getitem__(self, i):
+        if isinstance(i, slice):
+            return [self[j] for j in range(*i.indices(len(self)))]
+        n = len(self)
+        if i < 0:
+            i += n
+        if not 0 <= i < n:
+            raise IndexError("tick value index out of range")
+        return self._values[bisect.bisect_right(self._ends, i)]
+
+    def __iter__(self) -> Iterator[Any]:
+        for v, n in zip(self._values, self._counts):
+            yield from itertools.repeat(v, n)
+
+    def items(self) -> list[tuple[Any, int]]:
+        """``(value, multiplicity)`` pairs."""
+        return list(zip(self._values, self._counts))
+
+    def __repr__(self) -> str:
+        return f"TickValues({self.items()!r})"
 
 
 # Output rows handed back to Spark per Arrow batch.
@@ -32,7 +78,11 @@ OUT_BATCH_ROWS = 65_536
 def _fold_partition(
     fn: FoldFn, keys: Sequence[str], time_col: str, step_ms: int, out_names: Sequence[str]
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Fold every key of a partition whose rows arrive sorted by key, then tick."""
+    """Fold every key of a partition whose rows arrive sorted by key, then tick.
+
+    Each input row is one distinct value of a (key, tick) with its multiplicity
+    ``_n``; consecutive rows of one (key, tick) form that tick's values.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple[Any, ...]] = []
@@ -44,34 +94,48 @@ def _fold_partition(
         def advance(until: int) -> None:
             nonlocal state, alive, t
             while alive and t < until:
-                state = fn(key, [], state)
+                state = fn(key, TickValues(), state)
                 if state is None:
                     alive = False
                     return
                 rows.append((*key, t, *state))
                 t += step_ms
 
+        def apply(k: tuple, tick: int, pairs: list, tick_end: int) -> None:
+            nonlocal key, state, alive, t, end
+            if k != key:
+                advance(end + 1)
+                key, state, alive, t, end = k, None, True, tick, tick_end
+            advance(tick)
+            if alive and t <= end:
+                state = fn(key, TickValues(pairs), state)
+                if state is None:
+                    alive = False
+                else:
+                    rows.append((*key, t, *state))
+                    t += step_ms
+
+        group: tuple | None = None
+        pairs: list[tuple[Any, int]] = []
+        group_end = 0
         for pdf in batches:
             cols = [pdf[k].tolist() for k in keys]
             times = pdf[time_col].tolist()
-            values = pdf["_values"].tolist()
+            values = pdf["_value"].tolist()
+            counts = pdf["_n"].tolist()
             ends = pdf["_end"].tolist()
             for i, tick in enumerate(times):
-                k = tuple(c[i] for c in cols)
-                if k != key:
-                    advance(end + 1)
-                    key, state, alive, t, end = k, None, True, int(tick), int(ends[i])
-                advance(int(tick))
-                if alive and t <= end:
-                    state = fn(key, list(values[i]), state)
-                    if state is None:
-                        alive = False
-                    else:
-                        rows.append((*key, t, *state))
-                        t += step_ms
+                g = (tuple(c[i] for c in cols), int(tick))
+                if g != group:
+                    if group is not None:
+                        apply(*group, pairs, group_end)
+                    group, pairs, group_end = g, [], int(ends[i])
+                pairs.append((values[i], int(counts[i])))
                 if len(rows) >= OUT_BATCH_ROWS:
                     yield pd.DataFrame(rows, columns=list(out_names))
-                    rows = []
+                    rows.clear()
+        if group is not None:
+            apply(*group, pairs, group_end)
         advance(end + 1)
         if rows:
             yield pd.DataFrame(rows, columns=list(out_names))
@@ -92,17 +156,20 @@ def fold_state(
     """Fold ``fn`` over every key's ticks, ``step_ms`` apart, up to the tick ``end``.
 
     ``values`` holds ``keys, time_col, value_col``, one row per record (or
-    per pre-reduced value).  The output holds ``keys, time_col`` and the state
-    fields, one row per key and tick while the key is kept.
+    per pre-reduced value); ``fn`` gets a tick's values as :class:`TickValues`.
+    The output holds ``keys, time_col`` and the state fields, one row per key
+    and tick while the key is kept.
     """
-    per_tick = values.groupBy(*keys, time_col).agg(F.collect_list(value_col).alias("_values"))
-    per_tick = per_tick.withColumn("_end", end.cast("bigint"))
+    per_value = values.groupBy(*keys, time_col, F.col(value_col).alias("_value")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_value = per_value.withColumn("_end", end.cast("bigint"))
     key_fields = [values.schema[k] for k in keys]
     out_schema = StructType(
         [*key_fields, StructField(time_col, LongType(), False), *state_schema.fields]
     )
     runner = _fold_partition(fn, keys, time_col, int(step_ms), out_schema.fieldNames())
-    ordered = per_tick.repartition(*keys).sortWithinPartitions(*keys, time_col)
+    ordered = per_value.repartition(*keys).sortWithinPartitions(*keys, time_col)
     return ordered.mapInPandas(runner, out_schema)
 
 

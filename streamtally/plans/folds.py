@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from streamtally.functions.time import batch_end
+from streamtally.operators.folds import TickValues
 from streamtally.operators.folds import fold_state as fold
 from streamtally.operators.folds import fold_state_keyed as fold_keyed
 from streamtally.operators.tokenize import split_words
@@ -26,7 +27,7 @@ FEED_STATE = StructType(
 )
 
 
-def feed_activity(key: tuple, counts: list, state: tuple | None) -> tuple:
+def feed_activity(key: tuple, counts: TickValues, state: tuple | None) -> tuple:
     """Line total and number of ticks since the feed last had lines."""
     total, idle = state if state is not None else (0, 0)
     if counts:
@@ -67,10 +68,14 @@ FROM g
 TOTAL_STATE = StructType([StructField("total", LongType(), False)])
 
 
-def keyed_total(key: tuple, weights: list, state: tuple | None) -> tuple:
-    """The previous total (0 if none) plus the batch's weights."""
+def keyed_total(key: tuple, weights: TickValues, state: tuple | None) -> tuple:
+    """The previous total (0 if none) plus the sum of the batch's weights.
+
+    The weights are summed from their (value, multiplicity) pairs, so a word
+    with millions of tokens in one batch costs one multiplication.
+    """
     previous = state[0] if state is not None else 0
-    return (previous + sum(weights),)
+    return (previous + sum(v * n for v, n in weights.items()),)
 
 
 def fold_state_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +111,7 @@ STREAK_STATE = StructType(
 )
 
 
-def token_streaks(key: tuple, counts: list, state: tuple | None) -> tuple:
+def token_streaks(key: tuple, counts: TickValues, state: tuple | None) -> tuple:
     """Token total, current run of consecutive ticks with tokens, and the longest such run."""
     total, streak, best = state if state is not None else (0, 0, 0)
     if counts and sum(counts) > 0:

@@ -41,3 +41,44 @@ def test_streak_fold_laws(spark, small_dir):
     assert rows
     for r in rows:
         assert 0 <= r.active_streak <= r.best_streak
+
+
+def test_tick_values_behave_as_a_list():
+    from streamtally.operators.folds import TickValues
+
+    v = TickValues([("x", 2), ("y", 1), ("z", 3)])
+    assert len(v) == 6
+    assert list(v) == ["x", "x", "y", "z", "z", "z"]
+    assert v[0] == "x" and v[2] == "y" and v[-1] == "z" and v[-4] == "y"
+    assert v[1:4] == ["x", "y", "z"]
+    assert v.items() == [("x", 2), ("y", 1), ("z", 3)]
+    assert not TickValues() and len(TickValues()) == 0
+    with pytest.raises(IndexError):
+        v[6]
+
+
+def test_fold_sees_every_record_of_a_hot_key(spark):
+    """Repeated values reach the fold with their multiplicity, none dropped or merged away."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from streamtally.operators.folds import fold_state
+
+    seen = StructType(
+        [
+            StructField("records", LongType(), False),
+            StructField("weight", LongType(), False),
+            StructField("distinct", LongType(), False),
+        ]
+    )
+
+    def look(key, values, state):
+        return (len(values), sum(values), len(values.items()))
+
+    rows = [("hot", 10, 1)] * 5000 + [("hot", 10, 7), ("hot", 10, 7), ("cold", 10, 2), ("hot", 20, 3)]
+    df = spark.createDataFrame(rows, "k string, batch_ms long, value long").repartition(4)
+    out = fold_state(df, ["k"], look, seen, 10, F.lit(30)).orderBy("k", "batch_ms").collect()
+    assert [(r.k, r.batch_ms, r.records, r.weight, r.distinct) for r in out] == [
+        ("cold", 10, 1, 2, 1), ("cold", 20, 0, 0, 0), ("cold", 30, 0, 0, 0),
+        ("hot", 10, 5002, 5014, 2), ("hot", 20, 1, 3, 1), ("hot", 30, 0, 0, 0),
+    ]
