@@ -2,6 +2,11 @@
 
 Each reader selects only the columns a caller asks for, so Catalyst prunes the
 Parquet scan, and filters written after it are pushed into the scan.
+
+A data table stored in fewer read splits than the session has cores (a small
+table in one large row group) is spread round-robin over the cores, so that
+splitting and pre-aggregation do not run in one task.  A large table already
+reads as many splits and is left as it is, with no extra shuffle.
 """
 
 from __future__ import annotations
@@ -15,24 +20,34 @@ STREAM_JOBS = "stream_jobs"
 JOB_RUNS = "job_runs"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    With ``spread``, a table that reads as fewer splits than the session's
+    default parallelism is repartitioned round-robin to that parallelism.
+    Column pruning and filters still reach the scan below the repartition.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    return df
 
 
 def socket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, endpoint, arrival, line``: one row per line received from a socket feed."""
-    return read_table(spark, data_dir, SOCKET_LINES)
+    return read_table(spark, data_dir, SOCKET_LINES, spread=True)
 
 
 def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kafka records in the Kafka source's own schema."""
-    return read_table(spark, data_dir, KAFKA_RECORDS)
+    return read_table(spark, data_dir, KAFKA_RECORDS, spread=True)
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per file listed in the watched folder tree, with its bytes."""
-    return read_table(spark, data_dir, LANDED_FILES)
+    return read_table(spark, data_dir, LANDED_FILES, spread=True)
 
 
 def stream_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
