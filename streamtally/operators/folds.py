@@ -22,10 +22,21 @@ import itertools
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StructField,
+    StructType,
+)
 
 FoldFn = Callable[[tuple, "TickValues", "tuple | None"], "tuple | None"]
 
@@ -49,6 +60,9 @@ class TickValues(Sequence):
     def __len__(self) -> int:
         return self._ends[-1] if self._ends else 0
 
+    def __bool__(self) -> bool:
+        return bool(self._counts)
+
     def __getitem__(self, i):
         if isinstance(i, slice):
             return [self[j] for j in range(*i.indices(len(self)))]
@@ -75,8 +89,30 @@ class TickValues(Sequence):
 OUT_BATCH_ROWS = 65_536
 
 
+_NO_VALUES = TickValues()
+# Spark types of non-null output fields built as fixed-width arrays.
+_NUMPY_TYPES = (
+    (LongType, np.int64),
+    (IntegerType, np.int32),
+    (ShortType, np.int16),
+    (ByteType, np.int8),
+    (DoubleType, np.float64),
+    (FloatType, np.float32),
+    (BooleanType, np.bool_),
+)
+
+
+def _numpy_type(field: StructField) -> Any:
+    """Array type for an output column: a fixed-width type when the field is a non-null number."""
+    if not field.nullable:
+        for spark_type, np_type in _NUMPY_TYPES:
+            if isinstance(field.dataType, spark_type):
+                return np_type
+    return object
+
+
 def _fold_partition(
-    fn: FoldFn, keys: Sequence[str], time_col: str, step_ms: int, out_names: Sequence[str]
+    fn: FoldFn, keys: Sequence[str], time_col: str, step_ms: int, out_schema: StructType
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Fold every key of a partition whose rows arrive sorted by key, then tick.
 
@@ -84,8 +120,26 @@ def _fold_partition(
     ``_n``; consecutive rows of one (key, tick) form that tick's values.
     """
 
+    names = out_schema.fieldNames()
+    dtypes = [_numpy_type(f) for f in out_schema.fields]
+    n_keys = len(keys)
+
+    def column(values: Sequence[Any], dtype: Any) -> np.ndarray:
+        if dtype is not object:
+            return np.array(values, dtype=dtype)
+        out = np.empty(len(values), dtype=object)
+        out[:] = values
+        return out
+
+    def frame(out_keys: list, out_ticks: list, out_states: list) -> pd.DataFrame:
+        key_cols = list(zip(*out_keys)) if n_keys > 1 else [[k[0] for k in out_keys]]
+        cols = [*key_cols, out_ticks, *zip(*out_states)]
+        return pd.DataFrame({n: column(c, d) for n, c, d in zip(names, cols, dtypes)}, copy=False)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows: list[tuple[Any, ...]] = []
+        out_keys: list[tuple] = []
+        out_ticks: list[int] = []
+        out_states: list[tuple] = []
         key: tuple | None = None
         state = None
         alive = False
@@ -94,11 +148,13 @@ def _fold_partition(
         def advance(until: int) -> None:
             nonlocal state, alive, t
             while alive and t < until:
-                state = fn(key, TickValues(), state)
+                state = fn(key, _NO_VALUES, state)
                 if state is None:
                     alive = False
                     return
-                rows.append((*key, t, *state))
+                out_keys.append(key)
+                out_ticks.append(t)
+                out_states.append(state)
                 t += step_ms
 
         def apply(k: tuple, tick: int, pairs: list, tick_end: int) -> None:
@@ -112,7 +168,9 @@ def _fold_partition(
                 if state is None:
                     alive = False
                 else:
-                    rows.append((*key, t, *state))
+                    out_keys.append(key)
+                    out_ticks.append(t)
+                    out_states.append(state)
                     t += step_ms
 
         group: tuple | None = None
@@ -131,14 +189,16 @@ def _fold_partition(
                         apply(*group, pairs, group_end)
                     group, pairs, group_end = g, [], int(ends[i])
                 pairs.append((values[i], int(counts[i])))
-                if len(rows) >= OUT_BATCH_ROWS:
-                    yield pd.DataFrame(rows, columns=list(out_names))
-                    rows.clear()
+                if len(out_ticks) >= OUT_BATCH_ROWS:
+                    yield frame(out_keys, out_ticks, out_states)
+                    out_keys.clear()
+                    out_ticks.clear()
+                    out_states.clear()
         if group is not None:
             apply(*group, pairs, group_end)
         advance(end + 1)
-        if rows:
-            yield pd.DataFrame(rows, columns=list(out_names))
+        if out_ticks:
+            yield frame(out_keys, out_ticks, out_states)
 
     return run
 
@@ -168,7 +228,7 @@ def fold_state(
     out_schema = StructType(
         [*key_fields, StructField(time_col, LongType(), False), *state_schema.fields]
     )
-    runner = _fold_partition(fn, keys, time_col, int(step_ms), out_schema.fieldNames())
+    runner = _fold_partition(fn, keys, time_col, int(step_ms), out_schema)
     ordered = per_value.repartition(*keys).sortWithinPartitions(*keys, time_col)
     return ordered.mapInPandas(runner, out_schema)
 

@@ -75,6 +75,8 @@ def keyed_total(key: tuple, weights: TickValues, state: tuple | None) -> tuple:
     with millions of tokens in one batch costs one multiplication.
     """
     previous = state[0] if state is not None else 0
+    if not weights:
+        return (previous,)
     return (previous + sum(v * n for v, n in weights.items()),)
 
 

@@ -7,12 +7,14 @@ messages.  Each query computes every tick of the whole history in one plan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import batch_end
 from streamtally.operators.ranges import bounded_broadcast
-from streamtally.operators.totals import changed_keys, flagged_totals
+from streamtally.operators.heads import head_spans
+from streamtally.operators.totals import changed_keys, fill_forward
 from streamtally.plans.common import SOCKET_BATCH_MS, socket_delta, tokens_sql
 from streamtally.plans.socket_stats import tick_range
 from streamtally.sinks.kafka import kafka_messages
@@ -21,8 +23,8 @@ from streamtally.sinks.text import batch_folder_lines
 from streamtally.sources.tables import socket_lines
 
 CHANGES_TOPIC = "tally.changes"
-# Most report candidates broadcast to prune the snapshot; beyond it the join shuffles.
-MAX_BROADCAST_CANDIDATES = 2_000_000
+# Most report words broadcast to pick their counts; beyond it the join shuffles.
+MAX_BROADCAST_WORDS = 2_000_000
 
 
 def _socket_ticks(lines: DataFrame) -> DataFrame:
@@ -67,33 +69,56 @@ def write_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_BATCHES_SQL = _DELTA_SQL + "SELECT batch_ms, word, '(' || word || ',' || cnt || ')' AS line FROM delta"
 
 
-def report_candidates(delta: DataFrame, max_items: int = MAX_ITEMS) -> DataFrame:
-    """``word``: the only words that can be among the first ``max_items`` keys seen by a tick.
+def totals_at(delta: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``batch_ms, word, total, is_updated`` for each wanted (batch_ms, word) pair.
 
-    A word first seen at batch b can be listed only if fewer than
-    ``max_items`` smaller words were first seen at b, so keeping the
-    ``max_items + 1`` smallest new words of each batch keeps every listed word
-    and enough others to tell when a list is cut.
+    The pairs and the per-batch counts are put in one frame and summed per
+    word in tick order, counts before the pair of the same tick, so each
+    pair gets the total up to its tick without a join of pairs with counts.
+    A word's window holds at most two rows per tick.
     """
-    firsts = delta.groupBy("word").agg(F.min("batch_ms").alias("first_ms"))
-    w = Window.partitionBy("first_ms").orderBy("word")
-    ranked = firsts.withColumn("_rn", F.row_number().over(w))
-    return ranked.where(F.col("_rn") <= max_items + 1).select("word")
+    words = wanted.select("word").distinct()
+    counts = delta.join(bounded_broadcast(words, MAX_BROADCAST_WORDS), "word", "left_semi")
+    rows = wanted.select(
+        "batch_ms", "word", F.lit(None).cast("bigint").alias("cnt"), F.lit(True).alias("_wanted")
+    ).unionByName(counts.select("batch_ms", "word", "cnt", F.lit(False).alias("_wanted")))
+    w = Window.partitionBy("word").orderBy("batch_ms", "_wanted").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    updated = F.when(F.col("cnt").isNotNull(), F.col("batch_ms"))
+    out = rows.select(
+        "batch_ms",
+        "word",
+        "_wanted",
+        F.sum("cnt").over(w).cast("bigint").alias("total"),
+        F.last(updated, ignorenulls=True).over(w).alias("_updated_ms"),
+    )
+    return out.where("_wanted").select(
+        "batch_ms", "word", "total", F.coalesce(F.col("_updated_ms") == F.col("batch_ms"), F.lit(False)).alias("is_updated")
+    )
 
 
 def snapshot_and_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_ms, report``: every word's running total and flag, then the words touched.
 
-    Both lists come from one set of per-batch counts.  The snapshot list is
-    built only over the candidate words of :func:`report_candidates`, so its
-    size follows the report cap rather than words times ticks.
+    Both lists come from one set of per-batch counts.  The snapshot list
+    shows the first ``MAX_ITEMS`` words by key, so only the words in that
+    head at some tick are totalled, found from each word's first tick
+    (:func:`head_spans`); its size follows the report cap, not words times
+    ticks.  The counts, the tick list and the head spans are kept (memory,
+    then local disk) because several parts of the plan read each of them.
     """
     lines = socket_lines(spark, data_dir).select("arrival", "line")
-    delta = socket_delta(lines).persist()
-    ticks = _socket_ticks(lines)
+    delta = socket_delta(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    ticks = _socket_ticks(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    origin = ticks.agg(F.min("batch_ms")).scalar()
     end = ticks.agg(F.max("batch_ms")).scalar()
-    candidates = bounded_broadcast(report_candidates(delta), MAX_BROADCAST_CANDIDATES)
-    snap = flagged_totals(delta.join(candidates, "word", "left_semi"), SOCKET_BATCH_MS, end)
+    firsts = delta.groupBy("word").agg(F.min("batch_ms").alias("first_ms"))
+    spans = head_spans(firsts, "word", "first_ms", MAX_ITEMS + 1, SOCKET_BATCH_MS, origin, end).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    shown = fill_forward(spans, "_from", "_until", SOCKET_BATCH_MS, "batch_ms").select("batch_ms", "word")
+    snap = totals_at(delta, shown)
     flag = F.when(F.col("is_updated"), F.lit("true")).otherwise(F.lit("false"))
     all_item = F.format_string("(%s,%d,%s)", F.col("word"), F.col("total"), flag)
     all_lists = item_list(snap, "batch_ms", "word", all_item, "all_items")
