@@ -38,6 +38,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from streamtally.operators.totals import spread_by_keys
+
 FoldFn = Callable[[tuple, "TickValues", "tuple | None"], "tuple | None"]
 
 
@@ -229,7 +231,7 @@ def fold_state(
         [*key_fields, StructField(time_col, LongType(), False), *state_schema.fields]
     )
     runner = _fold_partition(fn, keys, time_col, int(step_ms), out_schema)
-    ordered = per_value.repartition(*keys).sortWithinPartitions(*keys, time_col)
+    ordered = spread_by_keys(per_value, keys).sortWithinPartitions(*keys, time_col)
     return ordered.mapInPandas(runner, out_schema)
 
 

@@ -6,6 +6,12 @@ key's next delta row (or the end of the stream), so the snapshot rows are
 generated by ``sequence``/``explode`` instead of a join of keys with ticks.
 A key holds at most one delta row per tick, so no window partition grows with
 the data volume, only with the number of ticks.
+
+The snapshot is far larger than the delta it is generated from, so the delta
+is hashed by key into the session's full shuffle partition count before the
+window.  Adaptive execution would otherwise merge the small delta into a few
+partitions, and each of those few tasks would then generate a large share of
+the snapshot alone.
 """
 
 from __future__ import annotations
@@ -40,6 +46,16 @@ def fill_forward(
     return chunked.withColumn(out_col, F.explode(F.sequence(c, last, step))).drop("_chunk")
 
 
+def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` hashed by ``keys`` into ``spark.sql.shuffle.partitions`` partitions, none merged.
+
+    The exchange satisfies a window partitioned by ``keys``, so it replaces the
+    one the window would add rather than adding another.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def _cumulative(
     delta: DataFrame, keys: Sequence[str], time_col: str, value_col: str, extra: Sequence[Column] = ()
 ) -> DataFrame:
@@ -73,7 +89,7 @@ def running_totals(
     input in that tick.  ``ticks`` (one column ``time_col``) restricts output
     to the ticks that fired, for jobs that were down between runs.
     """
-    cum = _cumulative(delta, keys, time_col, value_col, [end.alias("_end")])
+    cum = _cumulative(spread_by_keys(delta, keys), keys, time_col, value_col, [end.alias("_end")])
     until = F.coalesce(F.col("_next") - F.lit(int(step_ms)), F.col("_end"))
     spans = cum.withColumn("_until", F.least(until, F.col("_end"))).withColumnRenamed(time_col, "_from")
     rows = fill_forward(spans, "_from", "_until", step_ms, time_col)
