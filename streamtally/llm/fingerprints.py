@@ -11,47 +11,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.llm.text import mix, shingles, slices
+from streamtally.llm.minhash import minhash_bins
+from streamtally.llm.text import slices
 from streamtally.storage import Staging
 
 BINS = 128
 BITS = 4
-_EMPTY = np.uint64(2**64 - 1)
-
-#: The order in which an empty bin asks the others for their value.
-_DONORS = np.argsort(mix(np.arange(BINS * BINS), 3).reshape(BINS, BINS), axis=1)
-
-
-def minhash_bins(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One value for each text and bin, and which texts have no word at all.
-
-    Every shingle is hashed once: some bits choose the bin, the rest compete
-    for its minimum.  An empty bin takes the value of the first filled one in
-    a random order of its own (optimal densification).
-    """
-    hashes, starts = shingles(column)
-    bins = np.full(len(column) * BINS, _EMPTY)
-    place = np.repeat(np.arange(len(column)) * BINS, np.diff(starts)) + (hashes % np.uint64(BINS)).astype(np.int64)
-    np.minimum.at(bins, place, hashes >> np.uint64(8))
-    bins = bins.reshape(-1, BINS)
-    wordless = np.diff(starts) == 0
-    filled = bins != _EMPTY
-    row, at = np.nonzero(~filled & ~wordless[:, None])
-    for attempt in range(BINS):
-        if not len(row):
-            break
-        donor = _DONORS[at, attempt]
-        found = filled[row, donor]
-        bins[row[found], at[found]] = bins[row[found], donor[found]]
-        row, at = row[~found], at[~found]
-    return bins, wordless
-
-
 class Fingerprints:
     """The low-order ``BITS`` bits of all bins of each text."""
 
     def __init__(self, column: pa.Array):
-        bins, self.wordless = minhash_bins(column)
+        bins, self.wordless = minhash_bins(column, BINS)
         self.low = (bins & np.uint64((1 << BITS) - 1)).astype(np.uint8)
 
     def hex(self) -> list[str]:

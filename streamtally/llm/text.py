@@ -114,7 +114,10 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The indexes ``starts[i] .. starts[i] + counts[i] - 1`` of all i in a row."""
     ends = np.cumsum(counts)
     total = int(ends[-1]) if len(ends) else 0
-    return np.arange(total) + np.repeat(starts - (ends - counts), counts)
+    kind = np.int32 if total < 2**31 and starts.dtype == np.int32 else np.int64
+    out = np.repeat((starts - (ends - counts)).astype(kind), counts)
+    out += np.arange(total, dtype=kind)
+    return out
 
 
 def binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from streamtally.llm.text import is_space, ragged, utf8
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 
 
 def read_vocabulary(path: str) -> str:
@@ -22,16 +23,20 @@ def read_vocabulary(path: str) -> str:
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where ``data`` can be cut without changing its tokens: before white space that ends a word.
+    """Where ``data`` can be cut without changing its tokens.
 
-    No token of the supported vocabularies spans such a place.  After
-    characters that may be wide Unicode spaces no cut is made.
+    That is before white space that ends a word, and between an ASCII letter
+    and a following ASCII mark or digit: no token of the supported
+    vocabularies spans such a place.  After characters that may be wide
+    Unicode spaces no cut is made.
     """
     space = is_space(data)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1]
     cut[2:-1] &= data[:-2] != 0xC2
     cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    letter = _LETTER[data]
+    cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 128)
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -52,14 +57,14 @@ class Encoder:
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids = np.array([self.end_id], np.uint32)
-        self.starts, self.counts = np.array([0]), np.array([1])
+        self.starts, self.counts = np.array([0], np.int32), np.array([1], np.int32)
 
     def _learn(self, chunks: list[bytes]) -> None:
         words = [c.decode("utf-8", "replace") for c in chunks]
         encoded = self.tokenizer.encode_batch([words], is_pretokenized=True, add_special_tokens=False)[0]
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))
+        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks)).astype(np.int32)
         self.known.update(zip(chunks, range(len(self.counts), len(self.counts) + len(chunks)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts, dtype=np.int32) - counts])
         self.counts = np.concatenate([self.counts, counts])
         self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
 
@@ -75,13 +80,13 @@ class Encoder:
             self._forget()
         if new := [c for c in distinct if c not in self.known]:
             self._learn(new)
-        place = np.fromiter(map(self.known.get, distinct, repeat(0)), np.int64, len(distinct))
-        codes = place[parts.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int64)
+        place = np.fromiter(map(self.known.get, distinct, repeat(0)), np.int32, len(distinct))
+        codes = place[parts.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int32)
         ends = np.searchsorted(cuts[:-1], offsets[1:])
         codes = np.insert(codes, ends, 0)
         counts = self.counts[codes]
         ids = self.ids[ragged(self.starts[codes], counts)]
-        totals = np.concatenate([[0], np.cumsum(counts)])
+        totals = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
         return ids, totals[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
 
 
