@@ -76,10 +76,23 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word, and the index of the first word of each text (and the end)."""
     starts, ends, first = word_bounds(data, offsets)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(_STEP, len(data)), out=sums[1:])
-    # Going back by the powers before a word makes its hash independent of its place.
-    return mix((sums[ends] - sums[starts]) * _powers(_STEP_BACK, len(data))[starts]), first
+    return mix(RollingHash(data).between(starts, ends)), first
+
+
+class RollingHash:
+    """Hashes of any stretches of ``data``; equal stretches have equal hashes wherever they are."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data] * _powers(_STEP, len(data)), out=self.sums[1:])
+        self.back = _powers(_STEP_BACK, len(data))
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * self.back[starts]
+
+    def each(self, length: int) -> np.ndarray:
+        """The hash of every stretch of ``length`` bytes."""
+        return (self.sums[length:] - self.sums[:-length]) * self.back[: len(self.back) - length + 1]
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
