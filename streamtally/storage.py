@@ -42,16 +42,21 @@ class Staging:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def save(self, df: DataFrame, name: str, large_values: bool = False) -> DataFrame:
         """Write ``df`` as the table ``name`` and return the stored table.
 
         Spark removes the shuffle files of the write as soon as it ends: the
-        stored table replaces them.
+        stored table replaces them.  With ``large_values``, for rows of
+        megabytes, Parquet looks at its buffers after every row instead of
+        every hundred, and uses Zstandard, which compresses them as a stream.
         """
+        writer = df.write
+        if large_values:
+            writer = writer.options(compression="zstd", **{"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1"})
         before = self.spark.conf.get(CLEANUP, None)
         self.spark.conf.set(CLEANUP, "true")
         try:
-            df.write.parquet(self.path(name))
+            writer.parquet(self.path(name))
         finally:
             if before is None:
                 self.spark.conf.unset(CLEANUP)
