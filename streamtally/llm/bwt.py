@@ -30,26 +30,36 @@ def merged_repeats(blocks: list[np.ndarray], depth: int) -> list[np.ndarray]:
     Each block is sorted on its own and kept as its transform: the byte before
     each place, in sorted order.  The merged order starts with one block after
     the other.  Each round stably sorts it by the transforms' bytes, which
-    puts it in the order of one more byte.  Places that no round has parted
+    puts it in the order of one more byte, or of two at a time.  Places that no round has parted
     have that many bytes in common, so after ``depth`` rounds the intervals
     between the partings are the repeated strings.
     """
     orders = [rotations(block, depth) for block in blocks]
+    starts = np.cumsum([0, *map(len, blocks)])
     before = np.concatenate([block[order - 1] for block, order in zip(blocks, orders, strict=True)])
-    source = np.repeat(np.arange(len(blocks), dtype=np.uint16), [len(b) for b in blocks])
-    interval = np.zeros(len(source), np.int32)
-    symbols = np.empty(len(source), np.uint8)
-    for _ in range(depth):
-        symbols[np.argsort(source, kind="stable")] = before
+    # The place before each place, as a number in its own block's sorted order.
+    back = np.empty(len(before), np.int32)
+    for start, own in zip(starts.tolist(), (before[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)), strict=False):
+        back[start + np.argsort(own, kind="stable")] = np.arange(start, start + len(own), dtype=np.int32)
+    place = np.arange(len(before), dtype=np.int32)
+    interval = np.zeros(len(before), np.int32)
+    parted = np.zeros(len(before), bool)
+    steps = [(before, back)] * (depth % 2)
+    if depth > 1:
+        steps += [(before[back].astype(np.uint16) << np.uint16(8) | before, back[back])] * (depth // 2)
+    for before, back in steps:
+        symbols = before[place]
         order = np.argsort(symbols, kind="stable")
-        source, symbol, interval = source[order], symbols[order], interval[order]
-        parted = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([np.zeros(1, np.int32), np.cumsum(parted, dtype=np.int32)])
-    merged = interval[np.argsort(source, kind="stable")]
-    out, start = [], 0
-    for order in orders:
-        own = np.empty(len(order), np.int64)
-        own[order] = merged[start : start + len(order)]
-        out.append(own)
-        start += len(order)
+        place, symbols, interval = back[place[order]], symbols[order], interval[order]
+        np.not_equal(interval[1:], interval[:-1], out=parted[1:])
+        parted[1:] |= symbols[1:] != symbols[:-1]
+        np.cumsum(parted, dtype=np.int32, out=interval)
+    merged = np.empty(len(before), np.int32)
+    merged[place] = interval
+    return [_by_place(order, merged[start : start + len(order)]) for order, start in zip(orders, starts.tolist(), strict=False)]
+
+
+def _by_place(order: np.ndarray, values: np.ndarray) -> np.ndarray:
+    out = np.empty(len(order), np.int64)
+    out[order] = values
     return out

@@ -28,8 +28,8 @@ from streamtally.storage import Staging
 REPEAT_BYTES = 50
 ANCHOR_BYTES = 20
 PAGE_BYTES = 2 << 20
-GROUP_BYTES = 16 << 20
-MERGE_BYTES = 1 << 18
+GROUP_BYTES = 4 << 20
+MERGE_BYTES = 1 << 16
 _LAST = np.iinfo(np.int64).max
 
 
@@ -159,7 +159,7 @@ def remove_repeats(docs: DataFrame, repeat: int = REPEAT_BYTES, with_text: bool
     """
     stage = Staging(docs.sparkSession, "repeats")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    pages = stage.save(_pages(rows), "pages")
+    pages = stage.save(_pages(rows), "pages", large_values=True)
     total = pages.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     bits = max(6, (total // GROUP_BYTES).bit_length())
 
@@ -182,7 +182,7 @@ def remove_repeats(docs: DataFrame, repeat: int = REPEAT_BYTES, with_text: bool
 
     found = pages.select("page", "offsets", "data").mapInArrow(anchors, "page long, group long, anchors binary, again binary")
     found = found.groupBy("group").applyInArrow(repeated, "page long, group long, anchors binary")
-    by_page = stage.save(found.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("group", "anchors"))).alias("found")), "anchors")
+    by_page = stage.save(found.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("group", "anchors"))).alias("found")), "anchors", large_values=True)
 
     def chosen(row: dict) -> Stretches:
         out = stretches(row)
@@ -224,13 +224,21 @@ def remove_repeats(docs: DataFrame, repeat: int = REPEAT_BYTES, with_text: bool
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         own = np.split(rank[place], np.cumsum([len(s) for s in sizes])[:-1])
-        out = [held[ragged(starts[p], starts[p + 1] - starts[p])].tobytes() for p in own]
-        return pa.table({"page": group.column("page"), "group": group.column("group"), "holders": pa.array(out, pa.binary())})
+        # Neighbouring windows mostly have one holder, so runs of equal ones are sent.
+        new = np.ones(len(held), bool)
+        new[1:] = held[1:] != held[:-1]
+        new[starts[:-1]] = True
+        runs = np.flatnonzero(new)
+        held, lengths = held[runs], np.diff(np.append(runs, starts[-1])).astype(np.uint8)
+        starts = np.searchsorted(runs, starts)
+        at = [ragged(starts[p], starts[p + 1] - starts[p]) for p in own]
+        values, counts = (pa.array([x[i].tobytes() for i in at], pa.binary()) for x in (held, lengths))
+        return pa.table({"page": group.column("page"), "group": group.column("group"), "holders": values, "runs": counts})
 
     strings = pages.join(by_page, "page").select("page", "keys", "offsets", "data", "found")
     strings = strings.mapInArrow(contents, "page long, group long, anchors binary, sizes binary, holders binary, data binary")
-    first = strings.groupBy("group").applyInArrow(holders, "page long, group long, holders binary")
-    first = stage.save(first.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("group", "holders"))).alias("first")), "holders")
+    first = strings.groupBy("group").applyInArrow(holders, "page long, group long, holders binary, runs binary")
+    first = stage.save(first.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("group", "holders", "runs"))).alias("first")), "holders", large_values=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
@@ -238,7 +246,8 @@ def remove_repeats(docs: DataFrame, repeat: int = REPEAT_BYTES, with_text: bool
             gone = np.zeros(len(data) + 1, np.int32)
             if row["first"]:
                 own = chosen(row)
-                held = np.concatenate([_array(x["holders"], np.int64) for x in row["first"]])
+                held, runs = (np.concatenate([_array(x[c], t) for x in row["first"]]) for c, t in (("holders", np.int64), ("runs", np.uint8)))
+                held = np.repeat(held, runs)
                 bounds = np.cumsum(np.append(0, own.windows[own.first]))
                 least = held[ragged(bounds[own.kind], own.windows)]
                 at = ragged(own.start, own.windows)[least < np.repeat(keys[own.doc], own.windows)]
