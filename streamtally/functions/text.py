@@ -51,7 +51,7 @@ def content_lines(text: Column | str) -> Column:
     """
     text = _col(text)
     pieces = F.split(text, LINE_BREAK_REGEX, -1)
-    ends_with_break = text.rlike("[\r\n]$")
+    ends_with_break = text.endswith("\n") | text.endswith("\r")
     n = F.size(pieces)
     empty = F.array().cast("array<string>")
     return (

@@ -165,7 +165,10 @@ def _fold_partition(
                 advance(end + 1)
                 key, state, alive, t, end = k, None, True, tick, tick_end
             advance(tick)
-            if alive and t <= end:
+            if not alive:
+                # A key that was dropped starts again without state when input comes.
+                state, alive, t = None, True, tick
+            if t <= end:
                 state = fn(key, TickValues(pairs), state)
                 if state is None:
                     alive = False

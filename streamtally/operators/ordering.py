@@ -13,10 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.ranges import bounded_broadcast
 
-# Most buckets broadcast back to the rows; beyond it the join shuffles.
-MAX_BROADCAST_BUCKETS = 2_000_000
 
 
 def ordered_positions(
@@ -25,7 +22,6 @@ def ordered_positions(
     order: Sequence[str],
     bucket: Column,
     out_col: str,
-    max_broadcast_buckets: int = MAX_BROADCAST_BUCKETS,
 ) -> DataFrame:
     """Add ``out_col``: the 0-based position of each row within ``part`` in ``order``.
 
@@ -37,7 +33,7 @@ def ordered_positions(
     sizes = rows.groupBy(*part, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*part).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*part, "_bkt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = rows.join(bounded_broadcast(offsets, max_broadcast_buckets), [*part, "_bkt"])
+    joined = rows.join(offsets, [*part, "_bkt"])
     inside = Window.partitionBy(*part, "_bkt").orderBy(*order)
     pos = F.col("_off") + F.row_number().over(inside) - 1
     return joined.withColumn(out_col, pos.cast("bigint")).drop("_bkt", "_off")

@@ -1,55 +1,31 @@
-"""Joins of rows to time intervals (runs, gaps, claim ranges) and checked broadcasts."""
+"""Joins of rows to time intervals (runs, gaps, claim ranges)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.time import epoch_ms
-
-# Most intervals a row is compared with one by one after a broadcast.  Beyond
-# it, rows and intervals meet through an equi-join on a time bin instead.
-MAX_BROADCAST_INTERVALS = 1_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it holds at most ``max_rows`` rows.
-
-    Use it on small control tables or on data derived from them; beyond the
-    bound the frame is returned unmarked and Spark shuffles both sides.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+BIN_MS = 60_000
 
 
 def join_intervals(
-    df: DataFrame,
-    ts_col: str,
-    intervals: DataFrame,
-    start_col: str,
-    end_col: str,
-    max_broadcast_rows: int = MAX_BROADCAST_INTERVALS,
-    bin_ms: int = 60_000,
-    how: str = "inner",
+    df: DataFrame, ts_col: str, intervals: DataFrame, start_col: str, end_col: str, bin_ms: int = BIN_MS, how: str = "inner"
 ) -> DataFrame:
     """Join each row to the intervals with ``start <= ts < end``.
 
     A null start means the interval is open to the past.  ``end`` must not be
-    null.  A few intervals are broadcast and tested per row; many are cut into
-    ``bin_ms`` bins and joined on the bin (an equi-join that shuffles like any
-    other), then tested exactly.
+    null.  Intervals are cut into bins of ``bin_ms``, joined on the bin and
+    then tested exactly, so a row never meets all intervals.
     """
-    ts = F.col(ts_col)
-    start, end = F.col(start_col), F.col(end_col)
-    cond = (start.isNull() | (ts >= start)) & (ts < end)
-    if intervals.count() <= max_broadcast_rows:
-        return df.join(F.broadcast(intervals), cond, how)
-
+    ts, start, end = F.col(ts_col), F.col(start_col), F.col(end_col)
+    width = bin_ms * 1000
     lowest = df.agg(F.min(ts_col)).scalar()
-    lo = F.floor(epoch_ms(F.coalesce(start, lowest)) / bin_ms)
-    hi = F.floor((epoch_ms(end) - 1) / bin_ms)
-    binned = intervals.withColumn("_bin", F.explode(F.sequence(lo, hi)))
-    rows = df.withColumn("_bin", F.floor(epoch_ms(ts) / bin_ms))
-    return rows.join(binned, (rows["_bin"] == binned["_bin"]) & cond, how).drop("_bin")
+    low = F.floor(F.unix_micros(F.coalesce(start, lowest)) / width)
+    high = F.floor((F.unix_micros(end) - 1) / width)
+    binned = intervals.withColumn("_bin", F.explode(F.when(low <= high, F.sequence(low, high))))
+    rows = df.withColumn("_bin", F.floor(F.unix_micros(ts) / width))
+    inside = (start.isNull() | (ts >= start)) & (ts < end)
+    return rows.join(binned, (rows["_bin"] == binned["_bin"]) & inside, how).drop("_bin")
 
 
 def end_or(ts: Column, default_ms: int) -> Column:

@@ -21,12 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.ranges import bounded_broadcast
 
 # Ticks generated per array before exploding; bounds the size of one array.
 CHUNK_TICKS = 1024
-# Largest tick list broadcast to restrict generated ticks to those that fired.
-MAX_BROADCAST_TICKS = 5_000_000
 
 
 def fill_forward(
@@ -94,7 +91,7 @@ def running_totals(
     spans = cum.withColumn("_until", F.least(until, F.col("_end"))).withColumnRenamed(time_col, "_from")
     rows = fill_forward(spans, "_from", "_until", step_ms, time_col)
     if ticks is not None:
-        rows = rows.join(bounded_broadcast(ticks, MAX_BROADCAST_TICKS), time_col, "left_semi")
+        rows = rows.join(ticks, time_col, "left_semi")
     cols = [F.col(time_col), *[F.col(k) for k in keys], F.col("total")]
     if flag:
         cols.append((F.col(time_col) == F.col("_from")).alias("is_updated"))

@@ -26,7 +26,9 @@ def window_ends(batch: Column | str, window_ms: int, slide_ms: int, origin: Colu
     b = F.col(batch) if isinstance(batch, str) else batch
     origin_c = _lit_or_col(origin)
     t0 = first_tick_at_or_after(b, origin_c, slide_ms)
-    ends = F.sequence(t0, b + F.lit(int(window_ms) - 1), F.lit(int(slide_ms)).cast("bigint"))
+    last = b + F.lit(int(window_ms) - 1)
+    # Between windows shorter than the slide, a batch may be in none.
+    ends = F.when(t0 <= last, F.sequence(t0, last, F.lit(int(slide_ms)).cast("bigint")))
     return F.filter(ends, lambda t: t > origin_c)
 
 

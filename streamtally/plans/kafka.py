@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import decode_utf8, java_split
 from streamtally.functions.time import batch_end
 from streamtally.operators.counts import batch_counts
-from streamtally.operators.ranges import bounded_broadcast
 from streamtally.operators.tokenize import split_words
 from streamtally.operators.totals import running_totals
 from streamtally.plans.common import (
@@ -35,13 +34,9 @@ MAIN_TOPIC = "tally.main"
 COUNTS_TOPIC = "tally.counts"
 RUNNING_JOB = "kafka_running"
 MULTI_JOB = "kafka_multi"
-# Most subscribed topics broadcast to filter records by topic.
-MAX_TOPICS = 100_000
 # Offsets per block when looking back along a partition; blocks keep the
 # ordered scan of one partition from landing in a single task.
 OFFSET_BLOCK = 1 << 16
-# Most offset blocks broadcast back to the records; beyond it both sides shuffle.
-MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def subscribed_topics(jobs: DataFrame, job: str) -> DataFrame:
@@ -53,7 +48,7 @@ def subscribed_topics(jobs: DataFrame, job: str) -> DataFrame:
 def records_of_job(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Kafka records of the topics a job subscribes to, copies kept."""
     topics = subscribed_topics(stream_jobs(spark, data_dir), job)
-    return kafka_records(spark, data_dir).join(bounded_broadcast(topics, MAX_TOPICS), "topic", "left_semi")
+    return kafka_records(spark, data_dir).join(topics, "topic", "left_semi")
 
 
 def token_count(line: Column) -> Column:
@@ -283,7 +278,7 @@ def latest_before(
     per_block = rows.groupBy(*part, "_blk").agg(F.max(value_col).alias("_bmax"))
     before = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_block.select(*part, "_blk", F.max("_bmax").over(before).alias("_prior"))
-    joined = rows.join(bounded_broadcast(prior, MAX_BROADCAST_BLOCKS), [*part, "_blk"])
+    joined = rows.join(prior, [*part, "_blk"])
     inside = Window.partitionBy(*part, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     in_block = F.max(value_col).over(inside)
     latest = F.greatest(F.col("_prior"), in_block)

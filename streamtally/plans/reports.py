@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import batch_end
-from streamtally.operators.ranges import bounded_broadcast
 from streamtally.operators.heads import head_spans
 from streamtally.operators.totals import changed_keys, fill_forward
 from streamtally.plans.common import SOCKET_BATCH_MS, socket_delta, tokens_sql
@@ -23,8 +22,6 @@ from streamtally.sinks.text import batch_folder_lines
 from streamtally.sources.tables import socket_lines
 
 CHANGES_TOPIC = "tally.changes"
-# Most report words broadcast to pick their counts; beyond it the join shuffles.
-MAX_BROADCAST_WORDS = 2_000_000
 
 
 def _socket_ticks(lines: DataFrame) -> DataFrame:
@@ -78,7 +75,7 @@ def totals_at(delta: DataFrame, wanted: DataFrame) -> DataFrame:
     A word's window holds at most two rows per tick.
     """
     words = wanted.select("word").distinct()
-    counts = delta.join(bounded_broadcast(words, MAX_BROADCAST_WORDS), "word", "left_semi")
+    counts = delta.join(words, "word", "left_semi")
     rows = wanted.select(
         "batch_ms", "word", F.lit(None).cast("bigint").alias("cnt"), F.lit(True).alias("_wanted")
     ).unionByName(counts.select("batch_ms", "word", "cnt", F.lit(False).alias("_wanted")))

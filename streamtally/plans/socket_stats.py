@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 
 from streamtally.functions.text import java_split
 from streamtally.functions.time import batch_end
-from streamtally.operators.ranges import bounded_broadcast, join_intervals
+from streamtally.operators.ranges import join_intervals
 from streamtally.operators.tokenize import split_words
 from streamtally.operators.windows import window_ends, window_sums
 from streamtally.plans.common import (
@@ -46,8 +46,6 @@ UNICODE_WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# Largest run log broadcast to the lines.
-MAX_RUNS = 10_000
 
 # DuckDB: socket tokens labelled with their 5 s batch.
 SOCKET_DELTA_SQL = f"""
@@ -158,6 +156,10 @@ def normalized_words(words: pd.Series) -> pd.Series:
     return words.map(normalize_word)
 
 
+# Else Spark would apply the function to every token, to drop empty words before the count.
+normalized_words = normalized_words.asNondeterministic()
+
+
 def normalized_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, total``: word totals after NFKC, lower-casing and trimming; empty words dropped.
 
@@ -366,7 +368,7 @@ def socket_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     end = F.coalesce(F.col("stopped"), F.timestamp_millis(F.lit(LOG_END_MS)))
     runs = job_runs(spark, data_dir).select("job", "run_id", "started", end.alias("stopped"))
-    return runs.join(bounded_broadcast(jobs, MAX_RUNS), "job")
+    return runs.join(jobs, "job")
 
 
 def socket_downtime_lost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +380,7 @@ def socket_downtime_lost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("gap_start").isNotNull())
     lines = socket_lines(spark, data_dir).select("arrival", F.size(java_split("line")).alias("ntok"))
     lost = (
-        join_intervals(lines, "arrival", gaps, "gap_start", "gap_end", max_broadcast_rows=MAX_RUNS)
+        join_intervals(lines, "arrival", gaps, "gap_start", "gap_end")
         .groupBy("job", "gap_start")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("ntok").cast("bigint").alias("tokens"))
     )
@@ -412,7 +414,7 @@ def socket_job_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     hi = stop_ms - F.pmod(stop_ms, b)
     ticks = runs.where(hi >= lo).select("job", "run_id", F.explode(F.sequence(lo, hi, b)).alias("batch_ms"))
     lines = socket_lines(spark, data_dir).select("arrival")
-    counted = join_intervals(lines, "arrival", runs, "started", "stopped", max_broadcast_rows=MAX_RUNS)
+    counted = join_intervals(lines, "arrival", runs, "started", "stopped")
     ms = F.unix_millis("arrival")
     per_tick = counted.groupBy("run_id", (ms - F.pmod(ms, b) + b).alias("batch_ms")).agg(
         F.count(F.lit(1)).alias("lines")

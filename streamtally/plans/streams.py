@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import decode_utf8
 from streamtally.functions.time import batch_end
 from streamtally.operators.ordering import ordered_positions
-from streamtally.operators.ranges import bounded_broadcast
 from streamtally.operators.tokenize import split_words
 from streamtally.plans.common import SOCKET_BATCH_MS, distinct_records, kafka_lines
 from streamtally.plans.kafka import OFFSET_BLOCK, latest_before
@@ -37,8 +36,6 @@ RESUMING_JOB = "sock_running"
 RECORD_KEY = ("topic", "partition", "offset")
 # Offsets one paced micro-batch may read across all topic partitions.
 MAX_OFFSETS_PER_TRIGGER = 10_000
-# Most topic partitions whose quotas are broadcast to the records.
-MAX_PARTITIONS = 1_000_000
 # Event-time windows and how far behind the latest record time a record may arrive.
 EVENT_WINDOW = "1 minute"
 WATERMARK_DELAY_MS = 120_000
@@ -154,7 +151,7 @@ def paced_triggers(records: DataFrame, max_offsets: int = MAX_OFFSETS_PER_TRIGGE
     quotas = sizes.select("topic", "partition", quota.alias("_quota"))
     block = F.floor(F.col("offset") / OFFSET_BLOCK)
     numbered = ordered_positions(distinct, ("topic", "partition"), ("offset",), block, "_pos")
-    joined = numbered.join(bounded_broadcast(quotas, MAX_PARTITIONS), ["topic", "partition"])
+    joined = numbered.join(quotas, ["topic", "partition"])
     trigger = F.floor(F.col("_pos") / F.col("_quota")).cast("bigint")
     return joined.select(*RECORD_KEY, trigger.alias("trigger_no"))
 

@@ -9,29 +9,18 @@ never adds a second copy.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.time import batch_end
+from streamtally.storage import shared_folder
 
 EPOCH_COL = "epoch"
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one job's checkpoint and output under the session's shared folder.
-
-    The folder is ``spark.checkpoint.dir`` when the session names one, else
-    the warehouse folder, both of which a cluster keeps on shared storage.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/streamtally/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -57,10 +46,10 @@ def land_lines(
 
 
 def _existing(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
+    """The stored table, or None before its first batch; a damaged table raises an error."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    stored = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return spark.read.parquet(table) if stored else None
 
 
 def write_epoch(df: DataFrame, table: str, epoch_id: int) -> None:
@@ -144,11 +133,6 @@ def watermarked_window_counts(
     return counts.select(*keys, F.col("w.start").alias("window_start"), "cnt")
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 3600) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input; raise its error if it failed."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()

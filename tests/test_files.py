@@ -84,8 +84,8 @@ def test_field_counts_brute_force(spark, small_dir, listing):
     for f in listing:
         if f["file_id"] not in read:
             continue
-        ms = int(f["modified"].timestamp() * 1000)
-        batch = t1 if ms <= t1 else -(-ms // 30_000) * 30_000
+        us = round(f["modified"].timestamp() * 1_000_000)
+        batch = t1 if us <= t1 * 1000 else -(-us // 30_000_000) * 30_000
         for line in text_lines(f["content"]):
             for field in java_split(line, ","):
                 per_file[(f["file_id"], field)] += 1
