@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.functions.time import batch_end
 from streamtally.operators.counts import batch_counts
 from streamtally.operators.tokenize import split_words
+from streamtally.sources.tables import stream_jobs
 
 SOCKET_BATCH_MS = 5_000
 KAFKA_BATCH_MS = 10_000
@@ -57,6 +58,12 @@ def kafka_lines(records: DataFrame, keep: Sequence[str] = ("topic", "partition",
     return records.select(*[F.col(k) for k in keep], decode_utf8("value").alias("line"))
 
 
+def output_prefix(spark: SparkSession, data_dir: str, job: str, folder: str) -> str:
+    """Where a job saves its batches: the job table's ``output_prefix``, placed under ``folder``."""
+    setting = stream_jobs(spark, data_dir).where(F.col("job") == job).select("output_prefix").first()
+    return f"{folder}/{(setting and setting.output_prefix or job).lstrip('/')}"
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies are identical rows."""
     return records.dropDuplicates(["topic", "partition", "offset"])

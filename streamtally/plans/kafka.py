@@ -24,11 +24,17 @@ from streamtally.plans.common import (
     distinct_records,
     kafka_lines,
     labelled_tokens,
+    output_prefix,
     token_count_sql,
     tokens_sql,
 )
 from streamtally.plans.runs import placed_records, run_ticks, runs_of
-from streamtally.sources.tables import kafka_records, stream_jobs
+from streamtally.sinks.reports import count_report, follow_reports
+from streamtally.sinks.text import batch_folder_lines, write_batch_folders
+from streamtally.sources.tables import KAFKA_RECORDS, kafka_records, stream_jobs
+from streamtally.storage import Staging, shared_folder
+from streamtally.streaming.jobs import kept_counts
+from streamtally.streaming.sources import table_stream
 
 MAIN_TOPIC = "tally.main"
 COUNTS_TOPIC = "tally.counts"
@@ -45,10 +51,10 @@ def subscribed_topics(jobs: DataFrame, job: str) -> DataFrame:
     return items.select(F.trim("t").alias("topic")).where(F.col("topic") != "").distinct()
 
 
-def records_of_job(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Kafka records of the topics a job subscribes to, copies kept."""
-    topics = subscribed_topics(stream_jobs(spark, data_dir), job)
-    return kafka_records(spark, data_dir).join(topics, "topic", "left_semi")
+def records_of_job(records: DataFrame, data_dir: str, job: str) -> DataFrame:
+    """The records of the topics a job subscribes to, copies kept."""
+    topics = subscribed_topics(stream_jobs(records.sparkSession, data_dir), job)
+    return records.join(topics, "topic", "left_semi")
 
 
 def token_count(line: Column) -> Column:
@@ -100,7 +106,7 @@ GROUP BY ALL
 
 def kafka_topic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """``topic, partition, offset, timestamp, line``: records of job kafka_multi's topics, merged."""
-    return kafka_lines(records_of_job(spark, data_dir, MULTI_JOB))
+    return kafka_lines(records_of_job(kafka_records(spark, data_dir), data_dir, MULTI_JOB))
 
 
 KAFKA_TOPIC_MERGE_SQL = f"""
@@ -191,28 +197,28 @@ def classified_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kafka_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``topic, partition, offset, status``: each distinct record's payload classified."""
-    return classified_records(spark, data_dir).select("topic", "partition", "offset", "status")
+    """``topic, partition, offset, status``: each distinct record's payload classified.
 
+    Usable records are written as text to the table ``ok``, the others, raw,
+    to the table ``quarantine`` of a new shared folder; the rows returned are
+    those of the two tables.
+    """
+    stage = Staging(spark, "payloads")
+    ok, bad = split_payloads(classified_records(spark, data_dir))
+    columns = ["topic", "partition", "offset", "status"]
+    ok = stage.save(ok, "ok").withColumn("status", F.lit("ok")).select(columns)
+    return ok.unionByName(stage.save(bad, "quarantine").select(columns))
 
-def quarantine_payloads(classified: DataFrame, ok_path: str, quarantine_path: str) -> None:
-    """Write usable records as text to ``ok_path`` and the rest, raw, to ``quarantine_path``.
 
-    Both are Parquet tables partitioned by topic.  The classified frame is
-    persisted so the source is read once for the two writes.
-    """
-    classified = classified.persist()
-    try:
-        ok = classified.where(F.col("status") == "ok").select(
-            "topic", "partition", "offset", "timestamp", decode_utf8("value").alias("line")
-        )
-        ok.write.mode("overwrite").partitionBy("topic").parquet(ok_path)
-        bad = classified.where(F.col("status") != "ok").select(
-            "topic", "partition", "offset", "timestamp", "timestampType", "key", "value", "status"
-        )
-        bad.write.mode("overwrite").partitionBy("topic").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+def split_payloads(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable records with their text as ``line``, and the others as they came, with their ``status``."""
+    ok = classified.where(F.col("status") == "ok").select(
+        "topic", "partition", "offset", "timestamp", decode_utf8("value").alias("line")
+    )
+    bad = classified.where(F.col("status") != "ok").select(
+        "topic", "partition", "offset", "timestamp", "timestampType", "key", "value", "status"
+    )
+    return ok, bad
 
 
 KAFKA_PAYLOAD_VALIDATION_SQL = """
@@ -331,9 +337,9 @@ GROUP BY ALL
 """
 
 
-def _placed_lines(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    runs = runs_of(spark, data_dir, job)
-    records = records_of_job(spark, data_dir, job).select("timestamp", "value")
+def _placed_lines(records: DataFrame, data_dir: str, job: str) -> DataFrame:
+    runs = runs_of(records.sparkSession, data_dir, job)
+    records = records_of_job(records, data_dir, job).select("timestamp", "value")
     placed = placed_records(records, runs, "timestamp", KAFKA_BATCH_MS)
     return placed.select(
         "run_id", "in_run", "first_batch_ms", "last_batch_ms", "batch_ms", decode_utf8("value").alias("line")
@@ -344,7 +350,7 @@ def kafka_restart_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """``run_id, first_batch_ms, records, tokens``: records of job kafka_running that piled
     up while it was down and land in the first batch of the next run (zero rows too)."""
     backlog = (
-        _placed_lines(spark, data_dir, RUNNING_JOB)
+        _placed_lines(kafka_records(spark, data_dir), data_dir, RUNNING_JOB)
         .where(~F.col("in_run"))
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("records"), F.sum(token_count(F.col("line"))).cast("bigint").alias("tokens"))
@@ -386,19 +392,38 @@ GROUP BY r.run_id, r.first_b
 )
 
 
-def kafka_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def _job_counts(spark: SparkSession, data_dir: str, job: str, folder: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``batch_ms, *keys, word, cnt`` of the records that a job has read, counted by a checkpointed stream."""
+
+    def count(records: DataFrame) -> DataFrame:
+        placed = _placed_lines(records, data_dir, job)
+        return batch_counts(split_words(placed, keep=(*keys, "batch_ms")), keys=(*keys, "word"))
+
+    return kept_counts(table_stream(spark, data_dir, KAFKA_RECORDS).select("topic", "timestamp", "value"), count, folder)
+
+
+def _publish_totals(spark: SparkSession, data_dir: str, job: str, folder: str, totals: DataFrame) -> DataFrame:
+    """Save a job's full totals of each tick as text, and report them."""
+    lines = batch_folder_lines(totals, value_col="total")
+    write_batch_folders(lines, output_prefix(spark, data_dir, job, folder))
+    ticks = run_ticks(runs_of(spark, data_dir, job), KAFKA_BATCH_MS).select("batch_ms")
+    follow_reports(lambda: count_report(ticks, totals, value_col="total"))
+    return totals
+
+
+def kafka_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """``batch_ms, word, total``: running totals of job kafka_running at every 10 s tick.
 
     Each run starts from zero; records that arrived while the job was down
-    land in the next run's first batch.
+    land in the next run's first batch.  Checkpoint, counts and the saved
+    ``(word,total)`` lines of each tick are in ``folder``, by default a new one.
     """
-    placed = _placed_lines(spark, data_dir, RUNNING_JOB)
-    tokens = split_words(placed, keep=("run_id", "last_batch_ms", "batch_ms"))
-    delta = batch_counts(tokens, keys=("run_id", "last_batch_ms", "word"))
+    folder = folder or shared_folder(spark, RUNNING_JOB)
+    delta = _job_counts(spark, data_dir, RUNNING_JOB, folder, keys=("run_id", "last_batch_ms"))
     totals = running_totals(
         delta, KAFKA_BATCH_MS, F.col("last_batch_ms"), keys=("run_id", "last_batch_ms", "word")
     )
-    return totals.select("batch_ms", "word", "total")
+    return _publish_totals(spark, data_dir, RUNNING_JOB, folder, totals.select("batch_ms", "word", "total"))
 
 
 KAFKA_WORD_COUNT_SQL = (
@@ -416,17 +441,19 @@ FROM grid g ASOF JOIN cum c ON c.run_id = g.run_id AND c.word = g.word AND g.t >
 )
 
 
-def kafka_topics_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_topics_running_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """``batch_ms, word, total``: running totals of job kafka_multi over its topic list.
 
     Totals carry across runs (the job resumes from its checkpoint); records
     that arrived while it was down land in the next run's first batch.
+    ``folder`` is used as in :func:`kafka_word_count`.
     """
-    placed = _placed_lines(spark, data_dir, MULTI_JOB)
-    delta = batch_counts(split_words(placed, keep=("batch_ms",)))
+    folder = folder or shared_folder(spark, MULTI_JOB)
+    delta = _job_counts(spark, data_dir, MULTI_JOB, folder)
     ticks = run_ticks(runs_of(spark, data_dir, MULTI_JOB), KAFKA_BATCH_MS).select("batch_ms")
     end = ticks.agg(F.max("batch_ms")).scalar()
-    return running_totals(delta, KAFKA_BATCH_MS, end, ticks=ticks)
+    totals = running_totals(delta, KAFKA_BATCH_MS, end, ticks=ticks)
+    return _publish_totals(spark, data_dir, MULTI_JOB, folder, totals)
 
 
 KAFKA_TOPICS_RUNNING_COUNT_SQL = (

@@ -1,13 +1,12 @@
 """Tick reports, per-batch text output and the changed-key feed of the socket feeds.
 
 These are the outputs of the counting jobs as they appear to a reader: a
-printed line per tick, a folder of ``(word,n)`` lines per batch, and Kafka
-messages.  Each query computes every tick of the whole history in one plan.
+line per tick in the log ``streamtally.reports``, a folder of ``(word,n)``
+lines per batch, and Kafka messages.  Each query computes every tick of the whole history in one plan.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +16,10 @@ from streamtally.operators.totals import changed_keys, fill_forward
 from streamtally.plans.common import SOCKET_BATCH_MS, socket_delta, tokens_sql
 from streamtally.plans.socket_stats import tick_range
 from streamtally.sinks.kafka import kafka_messages
-from streamtally.sinks.reports import MAX_ITEMS, item_list, tick_report
-from streamtally.sinks.text import batch_folder_lines
+from streamtally.sinks.reports import MAX_ITEMS, changes_report, count_report, follow_reports
+from streamtally.sinks.text import batch_folder_lines, read_batch_folders, write_batch_folders
 from streamtally.sources.tables import socket_lines
+from streamtally.storage import Staging, shared_folder
 
 CHANGES_TOPIC = "tally.changes"
 
@@ -33,9 +33,9 @@ def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_ms, report``: each tick's word counts as ``count time:<ms> ms,List((w,n), ...)``."""
     lines = socket_lines(spark, data_dir).select("arrival", "line")
     delta = socket_delta(lines)
-    item = F.format_string("(%s,%d)", F.col("word"), F.col("cnt"))
-    lists = item_list(delta, "batch_ms", "word", item, "items")
-    return tick_report(_socket_ticks(lines), lists)
+    reports = count_report(_socket_ticks(lines), delta)
+    follow_reports(lambda: reports)
+    return reports
 
 
 _DELTA_SQL = f"""
@@ -58,9 +58,10 @@ FROM ticks LEFT JOIN l ON l.batch_ms = t
 
 
 def write_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``batch_ms, word, line``: the ``(word,n)`` lines each batch's folder holds."""
-    delta = socket_delta(socket_lines(spark, data_dir).select("arrival", "line"))
-    return batch_folder_lines(delta)
+    """``batch_ms, word, line``: the ``(word,n)`` lines that each batch's folder holds, read back."""
+    lines = batch_folder_lines(socket_delta(socket_lines(spark, data_dir).select("arrival", "line")))
+    prefix = f"{shared_folder(spark, 'batches')}/counts"
+    return read_batch_folders(spark, prefix) if write_batch_folders(lines, prefix) else lines
 
 
 WRITE_BATCHES_SQL = _DELTA_SQL + "SELECT batch_ms, word, '(' || word || ',' || cnt || ')' AS line FROM delta"
@@ -102,37 +103,22 @@ def snapshot_and_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     shows the first ``MAX_ITEMS`` words by key, so only the words in that
     head at some tick are totalled, found from each word's first tick
     (:func:`head_spans`); its size follows the report cap, not words times
-    ticks.  The counts, the tick list and the head spans are kept (memory,
-    then local disk) because several parts of the plan read each of them.
+    ticks.  The counts and the head spans are stored, as several parts of the
+    plan read each of them.
     """
     lines = socket_lines(spark, data_dir).select("arrival", "line")
-    delta = socket_delta(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    ticks = _socket_ticks(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    stage = Staging(spark, "snapshots")
+    delta = stage.save(socket_delta(lines), "counts")
+    ticks = _socket_ticks(lines)
     origin = ticks.agg(F.min("batch_ms")).scalar()
     end = ticks.agg(F.max("batch_ms")).scalar()
     firsts = delta.groupBy("word").agg(F.min("batch_ms").alias("first_ms"))
-    spans = head_spans(firsts, "word", "first_ms", MAX_ITEMS + 1, SOCKET_BATCH_MS, origin, end).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    spans = stage.save(head_spans(firsts, "word", "first_ms", MAX_ITEMS + 1, SOCKET_BATCH_MS, origin, end), "spans")
     shown = fill_forward(spans, "_from", "_until", SOCKET_BATCH_MS, "batch_ms").select("batch_ms", "word")
     snap = totals_at(delta, shown)
-    flag = F.when(F.col("is_updated"), F.lit("true")).otherwise(F.lit("false"))
-    all_item = F.format_string("(%s,%d,%s)", F.col("word"), F.col("total"), flag)
-    all_lists = item_list(snap, "batch_ms", "word", all_item, "all_items")
-    now = changed_keys(delta)
-    now_item = F.format_string("(%s,%d,true)", F.col("word"), F.col("total"))
-    now_lists = item_list(now, "batch_ms", "word", now_item, "now_items")
-    joined = ticks.join(all_lists, "batch_ms", "left").join(now_lists, "batch_ms", "left")
-    report = F.concat(
-        F.lit("count time:"),
-        F.col("batch_ms").cast("string"),
-        F.lit(" ms,all:List("),
-        F.coalesce("all_items", F.lit("")),
-        F.lit("),now:List("),
-        F.coalesce("now_items", F.lit("")),
-        F.lit(")"),
-    )
-    return joined.select("batch_ms", report.alias("report"))
+    reports = changes_report(ticks, snap, changed_keys(delta))
+    follow_reports(lambda: reports)
+    return reports
 
 
 SNAPSHOT_AND_CHANGES_SQL = _DELTA_SQL + """,

@@ -1,15 +1,20 @@
-"""The socket counting jobs replayed over stored history, run by run.
+"""The socket counting jobs, run as streams over the stored feeds.
 
 A job counts only lines that arrive while one of its runs is up; lines that
 arrive while it is down are lost.  Runs come from the run log ``job_runs``
 (a small control table); a null ``stopped`` means the run was still up when
 the log was taken.  Ticks fire at every multiple of the batch interval inside
 a run, with or without input.
+
+Each job counts its lines micro-batch by micro-batch and keeps the counts and
+its checkpoint in ``folder``, by default a new one.  A job that gets the
+folder of an earlier, stopped one goes on where that one ended.  Its reports
+go to the logger ``streamtally.reports``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.time import epoch_ms
@@ -18,13 +23,16 @@ from streamtally.operators.totals import flagged_totals, running_totals
 from streamtally.operators.windows import window_running_totals, window_sums
 from streamtally.plans.runs import counted_lines, last_tick_at_or_before, run_ticks, runs_of
 from streamtally.plans.common import (
-    LOG_END_MS,
     SLIDE_MS,
     SOCKET_BATCH_MS,
     WINDOW_MS,
     socket_tokens,
 )
-from streamtally.sources.tables import socket_lines
+from streamtally.sinks.reports import changes_report, count_report, follow_reports
+from streamtally.sources.tables import SOCKET_LINES
+from streamtally.storage import shared_folder
+from streamtally.streaming.jobs import kept_counts
+from streamtally.streaming.sources import table_stream
 
 BATCH_JOB = "sock_batch"
 RUNNING_JOB = "sock_running"
@@ -32,42 +40,53 @@ CHANGED_JOB = "sock_changed"
 WINDOW_JOB = "sock_window"
 
 
-def _job_tokens(spark: SparkSession, data_dir: str, job: str, keep=()) -> DataFrame:
-    runs = runs_of(spark, data_dir, job)
-    lines = socket_lines(spark, data_dir).select("arrival", "line")
-    return socket_tokens(counted_lines(lines, runs), keep=keep)
+def _job_counts(spark: SparkSession, data_dir: str, job: str, folder: str | None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``batch_ms, *keys, word, cnt`` of the lines that the job's runs received; keys are columns of the runs."""
 
+    def count(lines: DataFrame) -> DataFrame:
+        received = counted_lines(lines, runs_of(lines.sparkSession, data_dir, job))
+        return batch_counts(socket_tokens(received, keep=keys), keys=(*keys, "word"))
 
-def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``batch_ms, word, cnt``: per-batch word counts of the lines each run received."""
-    return batch_counts(_job_tokens(spark, data_dir, BATCH_JOB))
+    lines = table_stream(spark, data_dir, SOCKET_LINES).select("arrival", "line")
+    return kept_counts(lines, count, folder or shared_folder(spark, job))
 
 
-def _snapshot(spark: SparkSession, data_dir: str, job: str, flag: bool) -> DataFrame:
-    runs = runs_of(spark, data_dir, job)
-    lines = socket_lines(spark, data_dir).select("arrival", "line")
-    delta = batch_counts(socket_tokens(counted_lines(lines, runs)))
-    ticks = run_ticks(runs, SOCKET_BATCH_MS).select("batch_ms")
-    end = ticks.agg(F.max("batch_ms")).scalar()
-    if flag:
-        return flagged_totals(delta, SOCKET_BATCH_MS, end, ticks=ticks)
-    return running_totals(delta, SOCKET_BATCH_MS, end, ticks=ticks)
+def _job_ticks(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return run_ticks(runs_of(spark, data_dir, job), SOCKET_BATCH_MS).select("batch_ms")
+
+
+def batch_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """``batch_ms, word, cnt``: per-batch word counts of the lines each run received."""
+    counts = _job_counts(spark, data_dir, BATCH_JOB, folder)
+    follow_reports(lambda: count_report(_job_ticks(spark, data_dir, BATCH_JOB), counts))
+    return counts
 
 
-def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """``batch_ms, word, total``: every word ever counted, at every tick of every run.
 
     Totals carry across downtime (the job resumes from its checkpoint).
     """
-    return _snapshot(spark, data_dir, RUNNING_JOB, flag=False)
+    ticks = _job_ticks(spark, data_dir, RUNNING_JOB)
+    end = ticks.agg(F.max("batch_ms")).scalar()
+    totals = running_totals(_job_counts(spark, data_dir, RUNNING_JOB, folder), SOCKET_BATCH_MS, end, ticks=ticks)
+    follow_reports(lambda: count_report(ticks, totals, value_col="total"))
+    return totals
+
 
+def changed_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """``batch_ms, word, total, is_updated``: running totals flagged when the word had input.
 
-def changed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``batch_ms, word, total, is_updated``: running totals flagged when the word had input."""
-    return _snapshot(spark, data_dir, CHANGED_JOB, flag=True)
+    Each tick's report lists all words, then the changed ones.
+    """
+    ticks = _job_ticks(spark, data_dir, CHANGED_JOB)
+    end = ticks.agg(F.max("batch_ms")).scalar()
+    totals = flagged_totals(_job_counts(spark, data_dir, CHANGED_JOB, folder), SOCKET_BATCH_MS, end, ticks=ticks)
+    follow_reports(lambda: changes_report(ticks, totals, totals.where("is_updated")))
+    return totals
 
 
-def window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """``batch_ms, word, total``: running totals of 20 s window sums at each 10 s slide.
 
     Each run starts from zero.  Slide ticks of a run are ``z + n * 10 s``
@@ -75,7 +94,6 @@ def window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = runs_of(spark, data_dir, WINDOW_JOB).select(
         "run_id",
-        "started",
         "stopped",
         last_tick_at_or_before("started", SOCKET_BATCH_MS).alias("origin_ms"),
     )
@@ -84,20 +102,24 @@ def window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("origin_ms")
         + F.floor((epoch_ms("stopped") - F.col("origin_ms")) / SLIDE_MS).cast("bigint") * SLIDE_MS,
     )
-    lines = socket_lines(spark, data_dir).select("arrival", "line")
-    tokens = socket_tokens(counted_lines(lines, runs), keep=("run_id", "origin_ms", "last_slide_ms"))
+    counts = _job_counts(spark, data_dir, WINDOW_JOB, folder, keys=("run_id",)).join(runs.drop("stopped"), "run_id")
     sums = window_sums(
-        tokens,
+        counts,
         WINDOW_MS,
         SLIDE_MS,
         F.col("origin_ms"),
         keys=("word",),
         group=("run_id", "origin_ms", "last_slide_ms"),
+        weight_col="cnt",
     ).where(F.col("window_end_ms") <= F.col("last_slide_ms"))
     totals = window_running_totals(
         sums, SLIDE_MS, F.col("last_slide_ms"), keys=("run_id", "word")
     )
-    return totals.select("batch_ms", "word", "total")
+    totals = totals.select("batch_ms", "word", "total")
+    slides = F.sequence(F.col("origin_ms") + SLIDE_MS, F.col("last_slide_ms"), F.lit(SLIDE_MS).cast("bigint"))
+    ticks = runs.where(F.col("last_slide_ms") > F.col("origin_ms")).select(F.explode(slides).alias("batch_ms"))
+    follow_reports(lambda: count_report(ticks, totals, value_col="total"))
+    return totals
 
 
 _RUNS_SQL = """

@@ -1,4 +1,4 @@
-"""Streaming jobs run over the stored feeds: landing, upserts, resumable totals, pacing.
+"""Streaming jobs run over the stored feeds: landing, upserts, resumable totals, event-time windows.
 
 Each query replays a stored table as a Structured Streaming source, runs the
 job to the end of its input with an ``availableNow`` trigger, and returns the
@@ -14,31 +14,29 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.functions.time import batch_end
-from streamtally.operators.ordering import ordered_positions
 from streamtally.operators.tokenize import split_words
-from streamtally.plans.common import SOCKET_BATCH_MS, distinct_records, kafka_lines
-from streamtally.plans.kafka import OFFSET_BLOCK, latest_before
+from streamtally.plans.common import SOCKET_BATCH_MS
 from streamtally.plans.runs import counted_lines, runs_of
-from streamtally.sources.tables import KAFKA_RECORDS, SOCKET_LINES, kafka_records, socket_lines
+from streamtally.sources.tables import KAFKA_RECORDS, SOCKET_LINES, socket_lines
+from streamtally.storage import shared_folder
 from streamtally.streaming.jobs import (
     EPOCH_COL,
+    changed_rows_stream,
     delta_stream,
     land_lines,
     latest_per_key,
     run_to_end,
-    shared_folder,
     totals_stream,
     upsert_stream,
+    watermarked_window_counts,
 )
 from streamtally.streaming.sources import folder_stream, table_stream
 
 RESUMING_JOB = "sock_running"
 RECORD_KEY = ("topic", "partition", "offset")
-# Offsets one paced micro-batch may read across all topic partitions.
-MAX_OFFSETS_PER_TRIGGER = 10_000
 # Event-time windows and how far behind the latest record time a record may arrive.
 EVENT_WINDOW = "1 minute"
-WATERMARK_DELAY_MS = 120_000
+WATERMARK_DELAY = "2 minutes"
 
 
 def socket_lines_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,65 +135,20 @@ GROUP BY word
 """
 
 
-def paced_triggers(records: DataFrame, max_offsets: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
-    """``topic, partition, offset, trigger_no``: the micro-batch that reads each record of a backlog.
-
-    As the Kafka source does, the cap is split over topic partitions in
-    proportion to their backlog: a partition holding ``n`` of ``N`` offsets
-    reads ``max(1, floor(cap * n / N))`` offsets per trigger, in offset order.
-    """
-    distinct = distinct_records(records.select(*RECORD_KEY))
-    sizes = distinct.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_n"))
-    total = sizes.agg(F.sum("_n")).scalar()
-    quota = F.greatest(F.lit(1), F.floor(F.lit(int(max_offsets)) * F.col("_n") / total)).cast("bigint")
-    quotas = sizes.select("topic", "partition", quota.alias("_quota"))
-    block = F.floor(F.col("offset") / OFFSET_BLOCK)
-    numbered = ordered_positions(distinct, ("topic", "partition"), ("offset",), block, "_pos")
-    joined = numbered.join(quotas, ["topic", "partition"])
-    trigger = F.floor(F.col("_pos") / F.col("_quota")).cast("bigint")
-    return joined.select(*RECORD_KEY, trigger.alias("trigger_no"))
-
-
-def kafka_paced_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``topic, partition, offset, trigger_no`` for every distinct record of all topics."""
-    return paced_triggers(kafka_records(spark, data_dir))
-
-
-def watermarked_event_time_counts(
-    spark: SparkSession, data_dir: str, delay_ms: int = WATERMARK_DELAY_MS
-) -> DataFrame:
+def watermarked_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``topic, window_start, word, cnt``: one-minute event-time counts without late records.
 
-    A record is dropped when its time is more than ``delay_ms`` behind the
-    latest time among earlier offsets of its partition, which is where a
-    per-partition watermark stands when the record is read.
+    Records that are further behind the latest time of earlier micro-batches
+    than ``WATERMARK_DELAY`` are dropped.  Redelivered copies count again.
+    Windows that are still open at the end are included.
     """
-    records = distinct_records(
-        kafka_records(spark, data_dir).select(*RECORD_KEY, "timestamp", "value")
-    )
-    marked = latest_before(records, ("topic", "partition"), "offset", "timestamp", "_latest")
-    behind_us = F.unix_micros("_latest") - F.unix_micros("timestamp")
-    on_time = marked.where(F.col("_latest").isNull() | (behind_us <= int(delay_ms) * 1000))
-    lines = kafka_lines(on_time, keep=("topic", "timestamp")).select(
-        "topic", F.date_trunc("minute", "timestamp").alias("window_start"), "line"
-    )
-    tokens = split_words(lines, keep=("topic", "window_start"))
-    return tokens.groupBy("topic", "window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
-
-
-WATERMARKED_EVENT_TIME_COUNTS_SQL = """
-WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM kafka_records),
-p AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM r),
-k AS (SELECT topic, date_trunc('minute', "timestamp") AS window_start,
-             coalesce(try(decode(value)), try(decode(value[1:octet_length(value) - 1])) || chr(65533),
-                      try(decode(value[1:octet_length(value) - 2])) || chr(65533)) AS line
-      FROM p WHERE latest IS NULL OR epoch_us(latest) - epoch_us("timestamp") <= 120000000)
-SELECT topic, window_start, word, count(*)::BIGINT AS cnt
-FROM (SELECT topic, window_start, unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
-                                              ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM k)
-GROUP BY ALL
-"""
+    folder = shared_folder(spark, "event-time-counts")
+    records = table_stream(spark, data_dir, KAFKA_RECORDS).select("topic", "timestamp", decode_utf8("value").alias("line"))
+    tokens = split_words(records, keep=("topic", "timestamp"))
+    counts = watermarked_window_counts(tokens, "timestamp", WATERMARK_DELAY, EVENT_WINDOW, ["topic", "word"])
+    run_to_end(changed_rows_stream(counts, f"{folder}/table", f"{folder}/checkpoint"))
+    found = latest_per_key(spark, f"{folder}/table", ["topic", "window_start", "word"])
+    return found.select("topic", "window_start", "word", "cnt")
 
 
 SOCKET_LINES_LANDING_SQL = """

@@ -8,11 +8,13 @@ per-partition group limit before the shuffle.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+REPORTS = logging.getLogger("streamtally.reports")
 # Items shown per list before it is cut.
 MAX_ITEMS = 100
 
@@ -57,3 +59,41 @@ def print_reports(reports: DataFrame, out: Callable[[str], None] = print, order_
     """Print report lines in tick order, streaming them from the executors a partition at a time."""
     for row in reports.orderBy(order_col).select("report").toLocalIterator():
         out(row.report)
+
+
+def follow_reports(reports: Callable[[], DataFrame]) -> None:
+    """Log the report lines in tick order to the logger ``streamtally.reports``.
+
+    They are made only if someone follows them, that is if the logger takes
+    INFO messages.
+    """
+    if REPORTS.isEnabledFor(logging.INFO):
+        print_reports(reports(), REPORTS.info)
+
+
+def count_report(ticks: DataFrame, counts: DataFrame, key_col: str = "word", value_col: str = "cnt") -> DataFrame:
+    """``batch_ms, report``: each tick's counts as ``count time:<ms> ms,List((key,n), ...)``."""
+    item = F.format_string("(%s,%d)", F.col(key_col), F.col(value_col))
+    return tick_report(ticks, item_list(counts, "batch_ms", key_col, item, "items"))
+
+
+def changes_report(ticks: DataFrame, totals: DataFrame, changed: DataFrame) -> DataFrame:
+    """``batch_ms, report``: each tick's totals with their flags, then the changed ones alone.
+
+    Both frames have ``batch_ms, word, total``; ``totals`` also ``is_updated``.
+    """
+    flag = F.when(F.col("is_updated"), F.lit("true")).otherwise(F.lit("false"))
+    item = F.format_string("(%s,%d,%s)", F.col("word"), F.col("total"), flag)
+    joined = ticks.join(item_list(totals, "batch_ms", "word", item, "all_items"), "batch_ms", "left")
+    item = F.format_string("(%s,%d,true)", F.col("word"), F.col("total"))
+    joined = joined.join(item_list(changed, "batch_ms", "word", item, "now_items"), "batch_ms", "left")
+    report = F.concat(
+        F.lit("count time:"),
+        F.col("batch_ms").cast("string"),
+        F.lit(" ms,all:List("),
+        F.coalesce("all_items", F.lit("")),
+        F.lit("),now:List("),
+        F.coalesce("now_items", F.lit("")),
+        F.lit(")"),
+    )
+    return joined.select("batch_ms", report.alias("report"))

@@ -1,14 +1,13 @@
-"""Per-batch text output: one ``(key,n)`` line per key, one folder per batch.
+"""Per-batch text output: one ``(key,n)`` line per key, one folder ``<prefix>-<batch_ms>`` per batch.
 
-A stream writes each micro-batch's lines to ``<prefix>-<batch_ms>`` with
-overwrite, so a retried batch replaces its own folder.  A stored history is
-written in one Spark job as ``<root>/batch_ms=<ms>/`` partitions with dynamic
-partition overwrite, which likewise replaces only the batches rewritten.
+A batch that is written again replaces its own folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,13 +26,39 @@ def write_batch_folder(lines: DataFrame, prefix: str, batch_ms: int, line_col: s
     return path
 
 
-def write_batches_table(lines: DataFrame, root: str, batch_col: str = "batch_ms", line_col: str = "line") -> None:
-    """Write every batch's lines under ``root`` partitioned by batch, one Spark job for all."""
-    (
-        lines.select(batch_col, line_col)
-        .repartition(batch_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .text(root)
+def write_batch_folders(lines: DataFrame, prefix: str, batch_col: str = "batch_ms", line_col: str = "line") -> int:
+    """Write every batch's lines to its folder ``<prefix>-<batch_ms>``, one Spark job for all.
+
+    The batches are written side by side under a new folder and then moved to
+    their names.  Spark splits a batch that is much larger than the others
+    over several tasks.  Returns the number of batches.
+    """
+    spark = lines.sparkSession
+    staged = f"{prefix}.{uuid.uuid4().hex[:12]}"
+    lines.select(batch_col, line_col).hint("rebalance", batch_col).write.partitionBy(batch_col).text(staged)
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = new_path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
+    written = 0
+    for found in files.listStatus(new_path(staged)):
+        name = found.getPath().getName()
+        if not name.startswith(f"{batch_col}="):
+            continue
+        written += 1
+        batch_ms = name.partition("=")[2]
+        target = new_path(f"{prefix}-{batch_ms}")
+        if files.exists(target):
+            write_batch_folder(spark.read.text(f"{staged}/{name}", lineSep="\n"), prefix, batch_ms, "value")
+        else:
+            files.rename(found.getPath(), target)
+    files.delete(new_path(staged), True)
+    return written
+
+
+def read_batch_folders(spark: SparkSession, prefix: str) -> DataFrame:
+    """``batch_ms, word, line``: the lines of all folders ``<prefix>-<batch_ms>``."""
+    saved = spark.read.text(f"{prefix}-*", lineSep="\n")
+    return saved.select(
+        F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]*$", 1).cast("bigint").alias("batch_ms"),
+        F.regexp_extract("value", r"(?s)^\((.*),\d+\)$", 1).alias("word"),
+        F.col("value").alias("line"),
     )

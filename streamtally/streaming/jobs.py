@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.time import batch_end
-from streamtally.storage import shared_folder
 
 EPOCH_COL = "epoch"
 
@@ -96,6 +95,20 @@ def delta_stream(
     return _start(writer, checkpoint, trigger)
 
 
+def kept_counts(rows: DataFrame, count: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Counts of everything that a job has read so far, by ``count``'s key columns.
+
+    ``count`` reduces a micro-batch to its keys and ``cnt``.  ``folder`` holds
+    the job's checkpoint and the counts of each micro-batch under its id.
+    After a stop or a failure, a job with the same folder goes on behind the
+    last micro-batch that was stored.
+    """
+    run_to_end(delta_stream(rows, count, f"{folder}/counts", f"{folder}/checkpoint"))
+    stored = rows.sparkSession.read.parquet(f"{folder}/counts").drop(EPOCH_COL)
+    keys = [c for c in stored.columns if c != "cnt"]
+    return stored.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
 def totals_stream(
     tokens: DataFrame, keys: Sequence[str], table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -105,6 +118,11 @@ def totals_stream(
     batch's delta, and :func:`latest_per_key` reads the current totals.
     """
     counts = tokens.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
+    return changed_rows_stream(counts, table, checkpoint, trigger)
+
+
+def changed_rows_stream(counts: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Save the rows of a streamed aggregate that each micro-batch changed, under its id."""
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda batch, epoch_id: write_epoch(batch, table, epoch_id)
     )

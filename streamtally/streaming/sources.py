@@ -13,6 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Bytes of a stored table that one micro-batch reads, so that a failure repeats no more than that.
+TRIGGER_BYTES = 256 << 30
+
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """``line, arrival``: lines read from a TCP server, stamped with their arrival time."""
@@ -84,12 +87,17 @@ def kafka_stream(
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the stored table ``<folder>/<name>.parquet`` (a file or a folder of files) as a stream."""
+    """Replay the stored table ``<folder>/<name>.parquet`` (a file or a folder of files) as a stream.
+
+    A micro-batch reads ``max_files_per_trigger`` files, or else about ``TRIGGER_BYTES``.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES)
     if os.path.isdir(path) or "://" in path:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -115,7 +115,8 @@ def test_file_line_audit_brute_force(spark, small_dir, listing, scratch):
     got = {r.file_id: tuple(r[1:]) for r in fl.file_line_audit(spark, small_dir).collect()}
     assert got == want
     bad = sum(1 for v in want.values() if not v[0])
-    assert fl.quarantine_invalid_files(audited, f"{scratch}/quarantine") == bad
+    fl.quarantine_invalid_files(audited, f"{scratch}/quarantine")
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == bad
 
 
 def test_pacing_order(spark, small_dir):

@@ -46,16 +46,14 @@ def test_small_offset_blocks_match_sql(spark, small_dir):
     assert assert_same_rows(got, k.KAFKA_LATE_RECORDS_SQL, duck(small_dir)) > 0
 
 
-def test_quarantine_round_trip(spark, small_dir, scratch):
+def test_quarantine_round_trip(spark, small_dir):
     """Every distinct record lands in exactly one table; usable text re-encodes to its bytes."""
     from pyspark.sql import functions as F
 
     from streamtally.sources.tables import kafka_records
 
     classified = k.classified_records(spark, small_dir)
-    k.quarantine_payloads(classified, f"{scratch}/ok", f"{scratch}/bad")
-    ok = spark.read.parquet(f"{scratch}/ok")
-    bad = spark.read.parquet(f"{scratch}/bad")
+    ok, bad = k.split_payloads(classified)
     assert ok.count() + bad.count() == classified.count()
     assert bad.where("status = 'ok'").count() == 0
     assert bad.where("status = 'bad_utf8'").count() > 0

@@ -7,7 +7,7 @@ from oracle import assert_same_rows, duck
 
 from streamtally.plans import reports as rp
 from streamtally.sinks.reports import item_list, print_reports
-from streamtally.sinks.text import write_batches_table
+from streamtally.sinks.text import batch_folder_lines, read_batch_folders, write_batch_folders
 
 CASES = [
     (rp.batch_report, rp.BATCH_REPORT_SQL),
@@ -31,18 +31,17 @@ def test_item_list_cut_and_order(spark):
     assert got == {1: "w000, w001, w002, ...", 2: ", a, b"}
 
 
-def test_written_folders_read_back(spark, small_dir, scratch):
+def test_written_folders_read_back(spark, scratch):
     """Each batch's folder holds exactly that batch's lines, and a rewrite replaces it."""
-    from pyspark.sql import functions as F
-
-    lines = rp.write_batches(spark, small_dir)
-    root = f"{scratch}/counts"
-    write_batches_table(lines, root)
-    write_batches_table(lines.where(F.col("batch_ms") == lines.agg(F.min("batch_ms")).scalar()), root)
-    # Words may end in a carriage return, so lines are read back split at LF only.
-    back = spark.read.option("lineSep", "\n").text(root).select(F.col("batch_ms").cast("bigint"), F.col("value").alias("line"))
-    want = lines.select("batch_ms", "line")
-    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    # Made-up counts; words may be empty or hold a carriage return or a comma.
+    rows = [(5000, "a", 2), (5000, "", 1), (10000, "b\r", 3), (10000, "c,1", 1)]
+    counts = spark.createDataFrame(rows, "batch_ms long, word string, cnt long")
+    prefix = f"{scratch}/counts"
+    assert write_batch_folders(batch_folder_lines(counts), prefix) == 2
+    again = spark.createDataFrame([(10000, "b\r", 4)], counts.schema)
+    assert write_batch_folders(batch_folder_lines(again), prefix) == 1
+    back = {tuple(r) for r in read_batch_folders(spark, prefix).collect()}
+    assert back == {(5000, "a", "(a,2)"), (5000, "", "(,1)"), (10000, "b\r", "(b\r,4)")}
 
 
 def test_print_reports_in_tick_order(spark, small_dir):
