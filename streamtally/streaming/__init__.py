@@ -5,7 +5,6 @@ from streamtally.streaming.jobs import (
     land_lines,
     latest_per_key,
     run_to_end,
-    shared_folder,
     totals_stream,
     upsert_stream,
     watermarked_window_counts,
@@ -26,7 +25,6 @@ __all__ = [
     "land_lines",
     "latest_per_key",
     "run_to_end",
-    "shared_folder",
     "socket_stream",
     "table_stream",
     "totals_stream",
