@@ -12,16 +12,26 @@ def rotations(data: np.ndarray, depth: int) -> np.ndarray:
     code = np.zeros(n, np.uint64)
     for k in range(8):
         code = code << np.uint64(8) | ring[k : k + n]
+    order = np.argsort(code, kind="stable")
+    code = code[order]
+    # Each place's rank is where the places with the same bytes so far begin in the order.
+    new = np.append(True, code[1:] != code[:-1])
+    rank = np.empty(n, np.uint64)
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     length = 8
-    while True:
-        order = np.argsort(code, kind="stable")
-        if length >= depth:
-            return order
-        ordered = code[order]
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]), dtype=np.uint64)
-        code = rank << np.uint64(32) | np.roll(rank, -(length % n))
+    while length < depth:
+        slots = np.flatnonzero(~(new & np.append(new[1:], True)))
+        if not len(slots):
+            break
+        tied = order[slots]
+        code = rank[tied] << np.uint64(32) | rank[(tied + length) % n]
+        by_code = np.argsort(code, kind="stable")
+        tied, code = tied[by_code], code[by_code]
+        order[slots] = tied
+        new[slots] = np.append(True, code[1:] != code[:-1])
+        rank[tied] = np.maximum.accumulate(np.where(new[slots], slots, 0))
         length *= 2
+    return order
 
 
 def merged_repeats(blocks: list[np.ndarray], depth: int) -> list[np.ndarray]:
@@ -32,7 +42,8 @@ def merged_repeats(blocks: list[np.ndarray], depth: int) -> list[np.ndarray]:
     the other.  Each round stably sorts it by the transforms' bytes, which
     puts it in the order of one more byte, or of two at a time.  Places that no round has parted
     have that many bytes in common, so after ``depth`` rounds the intervals
-    between the partings are the repeated strings.
+    between the partings are the repeated strings.  A place that is parted from
+    both neighbours stays so and leaves the merge.
     """
     orders = [rotations(block, depth) for block in blocks]
     starts = np.cumsum([0, *map(len, blocks)])
@@ -41,9 +52,9 @@ def merged_repeats(blocks: list[np.ndarray], depth: int) -> list[np.ndarray]:
     back = np.empty(len(before), np.int32)
     for start, own in zip(starts.tolist(), (before[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)), strict=False):
         back[start + np.argsort(own, kind="stable")] = np.arange(start, start + len(own), dtype=np.int32)
-    place = np.arange(len(before), dtype=np.int32)
-    interval = np.zeros(len(before), np.int32)
-    parted = np.zeros(len(before), bool)
+    size = len(before)
+    place = np.arange(size, dtype=np.int32)
+    interval = np.zeros(size, np.int32)
     steps = [(before, back)] * (depth % 2)
     if depth > 1:
         steps += [(before[back].astype(np.uint16) << np.uint16(8) | before, back[back])] * (depth // 2)
@@ -51,10 +62,12 @@ def merged_repeats(blocks: list[np.ndarray], depth: int) -> list[np.ndarray]:
         symbols = before[place]
         order = np.argsort(symbols, kind="stable")
         place, symbols, interval = back[place[order]], symbols[order], interval[order]
-        np.not_equal(interval[1:], interval[:-1], out=parted[1:])
-        parted[1:] |= symbols[1:] != symbols[:-1]
-        np.cumsum(parted, dtype=np.int32, out=interval)
-    merged = np.empty(len(before), np.int32)
+        parted = np.ones(len(place) + 1, bool)
+        parted[1:-1] = (interval[1:] != interval[:-1]) | (symbols[1:] != symbols[:-1])
+        shared = ~(parted[:-1] & parted[1:])
+        place, interval = place[shared], np.cumsum(parted[:-1], dtype=np.int32)[shared]
+    # Intervals are numbered up to the number of places; each place that left gets a number beyond that.
+    merged = np.arange(1, size + 1, dtype=np.int32) + size
     merged[place] = interval
     return [_by_place(order, merged[start : start + len(order)]) for order, start in zip(orders, starts.tolist(), strict=False)]
 
