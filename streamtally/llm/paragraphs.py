@@ -32,8 +32,9 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """Every paragraph that repeats an earlier one: ``key, paragraph, kept_key, kept_paragraph``.
 
-    Paragraphs are lines of ``least_words`` words or more, numbered from 0
-    within their text.  Two are alike if the Jaccard similarity of their
+    Paragraphs are lines that are not blank; all lines are numbered from 0
+    within their text.  Two are alike if they are equal, or if both have
+    ``least_words`` words or more and the Jaccard similarity of their
     five-word shingles is ``similarity`` or more.  Of all paragraphs that such
     links connect, the one with the smallest key and number is kept and the
     others are returned for removal.  Equal paragraphs are compared once.
@@ -41,7 +42,8 @@ def repeated_paragraphs(
     """
     stage = Staging(docs.sparkSession, "paragraphs")
     lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "text"))
-    lines = lines.where(F.size(F.split(F.trim("text"), r"\s+")) >= least_words).withColumn("id", F.xxhash64("text"))
+    lines = lines.where(F.col("text").rlike(r"\S")).withColumn("id", F.xxhash64("text"))
+    long = F.size(F.split(F.trim("text"), r"\s+")) >= least_words
     places = stage.save(lines.select("id", "key", "place", F.octet_length("text").cast("long").alias("bytes")), "places")
     firsts = places.groupBy("id").agg(F.min(F.struct("key", "place")).alias("first"), F.first("bytes").alias("bytes"))
     firsts = stage.save(firsts.select("id", "first.key", "first.place", "bytes"), "firsts")
@@ -57,7 +59,7 @@ def repeated_paragraphs(
             ids = np.repeat(part.column("id").to_numpy(), bands)
             yield pa.RecordBatch.from_arrays([pa.array(marks.reshape(-1).view(np.int64)), pa.array(ids)], ["band", "id"])
 
-    marks = stage.save(lines.select("id", "text").mapInArrow(band, "band long, id long"), "bands")
+    marks = stage.save(lines.where(long).select("id", "text").mapInArrow(band, "band long, id long"), "bands")
     shared = marks.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     edges = marks.join(stage.save(shared, "shared"), "band").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     edges = stage.save(edges, "edges")

@@ -155,6 +155,12 @@ def test_repeated_paragraphs_are_found_once(docs):
     assert found == {(1, 0, 0, 0), (2, 0, 0, 0), (10, 1, 3, 1)}
 
 
+def test_short_lines_repeat_if_equal(spark):
+    rows = [(1, "Share this page\n\n" + words(7, 30)), (2, words(8, 30) + "\n\nShare this page"), (3, "Share this page now\n \t")]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.paragraph, r.kept_doc_id, r.kept_paragraph) for r in found] == [(2, 2, 1, 0)]
+
+
 def test_rearranged_benchmark_item_is_found(spark, docs):
     item = words(3, 60).split()
     rows = [(1, " ".join(item)), (2, " ".join(item[30:] + item[:30]).upper()), (3, words(99, 50)), (4, None), (5, "w1")]
