@@ -161,6 +161,19 @@ def test_short_lines_repeat_if_equal(spark):
     assert [(r.doc_id, r.paragraph, r.kept_doc_id, r.kept_paragraph) for r in found] == [(2, 2, 1, 0)]
 
 
+@pytest.mark.parametrize("sentence", [9, 14, 60])
+def test_passages_repeat_within_different_lines(spark, sentence):
+    parts = words(9, 60).split()
+    passage = " ".join(" ".join(parts[i : i + sentence]) + "." for i in range(0, 60, sentence))
+    rows = [(1, f"{words(10, 90)}. {passage} {words(11, 50)}."), (2, f"Short.\n{words(12, 70)}. {passage} {words(13, 90)}.")]
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.kept_doc_id, r.kept_paragraph) for r in found} == {(2, 1, 1, 0)}
+    line, kept = rows[1][1].split("\n")[1].encode(), rows[0][1].encode()
+    assert all(line[r.start : r.start + r.bytes] == kept[r.kept_start : r.kept_start + r.bytes] for r in found)
+    covered = {i for r in found for i in range(r.start, r.start + r.bytes)}
+    assert len(covered) >= 0.6 * len(passage)
+
+
 def test_rearranged_benchmark_item_is_found(spark, docs):
     item = words(3, 60).split()
     rows = [(1, " ".join(item)), (2, " ".join(item[30:] + item[:30]).upper()), (3, words(99, 50)), (4, None), (5, "w1")]
@@ -205,6 +218,7 @@ def test_empty_tables_give_empty_results(docs, vocabulary):
         packing.pack_documents(none, vocabulary),
         substrings.remove_repeats(none),
         paragraphs.repeated_paragraphs(none),
+        paragraphs.repeated_passages(none),
         language.identify_languages(none, language.learn_languages(none), ["doc_id"]),
         decontaminate.find_contamination(none, none, item="doc_id"),
     ):
