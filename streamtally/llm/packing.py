@@ -8,6 +8,7 @@ the pieces of its length.  The plan's size does not depend on the data's.
 
 from __future__ import annotations
 
+import heapq
 import os
 import zlib
 from collections import defaultdict
@@ -26,6 +27,7 @@ from streamtally.storage import Staging
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 SEARCH_STEPS = 20_000
+SEARCH_FILLINGS = 2_000
 
 Filling = tuple[tuple[int, ...], int]
 
@@ -84,35 +86,81 @@ def fullest(counts: dict[int, int], lengths: list[int], room: int) -> tuple[int,
     return best
 
 
+def completions(counts: dict[int, int], lengths: list[int], room: int, waste: int) -> list[tuple[int, ...]]:
+    """Undominated fillings of ``room`` that leave at most ``waste`` free, the fullest first.
+
+    A filling is dominated if a piece that is left over fits in beside the
+    others or in place of a shorter one.  The search ends after a fixed number of steps.
+    """
+    found, steps = [], 0
+    stack: list[tuple[int, int, tuple[int, ...]]] = [(0, 0, ())]
+    while stack and steps < SEARCH_STEPS:
+        at, total, items = stack.pop()
+        steps += 1
+        while at < len(lengths) and lengths[at] > room - total:
+            at += 1
+        if at < len(lengths):
+            length = lengths[at]
+            stack.append((at + 1, total, items))
+            if items.count(length) < counts[length]:
+                stack.append((at, total + length, (*items, length)))
+        elif room - total <= waste:
+            free = [x for x in lengths if items.count(x) < counts[x]]
+            if not any(x < y <= x + room - total for x in {0, *items} for y in free):
+                found.append((room - total, len(found), items))
+    return [items for _, _, items in sorted(found)]
+
+
 def plan_fillings(counts: dict[int, int], size: int) -> list[Filling]:
     """Fillings of sequences of ``size`` tokens that use every counted length, and how often to use each.
 
-    Bin completion: the longest piece left opens a sequence and the fullest
-    completion closes it, as often as the counts allow.  The best-fit packing
-    is the incumbent: completion stops as soon as its waste shows that it
-    cannot need fewer sequences, and the better of the two is returned.
+    Bin completion: the longest piece left opens a sequence and a completion
+    closes it.  The first plan takes the fullest completion each time, as
+    often as the counts allow.  Then come plans that take another undominated
+    completion, or the same one less often, at one place, at two, and so on.
+    The best plan so far, at first the best-fit packing, is the incumbent: a
+    branch ends when its waste shows that it cannot need fewer sequences.  The
+    search ends when the tokens fit no fewer sequences, or after
+    ``SEARCH_FILLINGS`` fillings beyond the first plan.
     """
-    incumbent = best_fit(counts, size)
-    most = sum(n for _, n in incumbent)
+    best = best_fit(counts, size)
+    most = sum(n for _, n in best)
     tokens = sum(length * n for length, n in counts.items())
-    if most == -(-tokens // size):
-        return incumbent
-    left, plan, waste = dict(counts), [], 0
-    while left:
+    # Changes from the fullest completions, minus the depth, a serial number, then the branch.
+    queue: list[tuple] = [(0, 0, 0, dict(counts), (), 0, 0, None, False)]
+    serial = tried = 0
+    while queue and most > -(-tokens // size) and tried < SEARCH_FILLINGS:
+        changes, depth, _, left, items, times, waste, plan, others = heapq.heappop(queue)
+        spare = (most - 1) * size - tokens - waste
+        if spare < 0:
+            continue
+        tried += changes > 0
+        if times:
+            left = {x: n - times * items.count(x) for x, n in left.items() if n > times * items.count(x)}
+            plan = (items, times, plan)
+        if not left:
+            most, best = (tokens + waste) // size, []
+            while plan:
+                best.append(plan[:2])
+                plan = plan[2]
+            continue
         longest = max(left)
-        left[longest] -= 1
-        lengths = sorted((x for x, n in left.items() if n), reverse=True)
-        items = (longest, *fullest(left, lengths, size - longest))
-        left[longest] += 1
-        times = min(left[x] // items.count(x) for x in set(items))
-        for x in items:
-            left[x] -= times
-        left = {x: n for x, n in left.items() if n}
-        waste += (size - sum(items)) * times
-        plan.append((items, times))
-        if -(-(tokens + waste) // size) >= most:
-            return incumbent
-    return plan
+        rest = left | {longest: left[longest] - 1}
+        lengths = sorted((x for x, n in rest.items() if n), reverse=True)
+        first = fullest(rest, lengths, size - longest)
+        for closing in completions(rest, lengths, size - longest, spare) if others else [first]:
+            filling = (longest, *closing)
+            often = min(left[x] // filling.count(x) for x in set(filling))
+            if others and closing == first:
+                often //= 2
+            while often:
+                serial += 1
+                heapq.heappush(queue, (changes, depth - 1, serial, left, filling, often, waste + (size - sum(filling)) * often, plan, False))
+                often = often // 2 if others else 0
+        if not others:
+            serial += 1
+            heapq.heappush(queue, (changes + 1, depth, serial, left, (), 0, waste, plan, True))
+    return best
 
 
 class Places:

@@ -109,6 +109,15 @@ def test_packing_holds_every_piece_once(docs, texts, vocabulary):
     assert max(by_sequence.values()) <= 64 and len(by_sequence) <= sum(by_sequence.values()) / 64 + 3
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_packing_tries_other_completions(copies):
+    counts = {612: 1, 561: 2, 306: 1, 255: 1, 204: 3, 153: 1}
+    plan = packing.plan_fillings({x: n * copies for x, n in counts.items()}, 1024)
+    assert sum(times for _, times in plan) == 3 * copies
+    assert all(sum(items) <= 1024 for items, _ in plan)
+    assert {x: sum(items.count(x) * times for items, times in plan) for x in counts} == {x: n * copies for x, n in counts.items()}
+
+
 def test_similar_documents_match_brute_force(docs, texts):
     def shingles(text):
         w = (text or "").split()
