@@ -70,6 +70,12 @@ def sentence_runs(column: pa.Array, least_words: int = LEAST_WORDS) -> tuple[np.
     return line, starts[begin], ends[stop - 1], single
 
 
+def _matching(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose ``columns`` equal those of a row of ``wanted``; null keys are equal."""
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in columns]
+    return rows.alias("a").join(wanted.alias("b"), same, "left_semi")
+
+
 def _classes(units: DataFrame, similarity: float, recall: float, stage: Staging) -> DataFrame:
     """Every unit of text with the first one of its class: ``id, key, place, start, bytes, kept``.
 
@@ -99,7 +105,7 @@ def _classes(units: DataFrame, similarity: float, recall: float, stage: Staging)
     stage.drop("bands", "shared")
     groups = stage.save(components(edges, stage, "candidates").join(firsts.select("id", "bytes"), "id"), "groups")
     wanted = firsts.join(groups.select("id"), "id").select("id", "key", "place", "start")
-    texts = units.join(wanted, ["id", "key", "place", "start"]).select("id", "text")
+    texts = _matching(units, wanted, "id", "key", "place", "start").select("id", "text")
     links, _ = link_similar(texts, groups, similarity, stage)
     named = firsts.join(components(links, stage, "classes"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = named.groupBy("component").agg(F.min(F.struct("key", "place", "start")).alias("kept"))
@@ -153,7 +159,7 @@ def repeated_passages(
     lines = _lines(docs, least_words, key, text)
     classes = _classes(lines, similarity, recall, stage)
     first = classes.where(F.struct("key", "place", "start").eqNullSafe(F.col("kept"))).select("id", "key", "place").distinct()
-    staying = lines.where("long").withColumn("id", F.xxhash64("text")).join(first, ["id", "key", "place"]).select("key", "place", "text")
+    staying = _matching(lines.where("long").withColumn("id", F.xxhash64("text")), first, "id", "key", "place").select("key", "place", "text")
     inner = Staging(docs.sparkSession, "passages")
     staying = inner.save(staying, "lines")
 

@@ -170,6 +170,12 @@ def test_short_lines_repeat_if_equal(spark):
     assert [(r.doc_id, r.paragraph, r.kept_doc_id, r.kept_paragraph) for r in found] == [(2, 2, 1, 0)]
 
 
+def test_near_copies_of_a_paragraph_without_key_are_found(spark, texts):
+    rows = [(None, texts[0]), (1, texts[1]), (2, texts[0])]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(1, None), (2, None)}
+
+
 @pytest.mark.parametrize("sentence", [9, 14, 60])
 def test_passages_repeat_within_different_lines(spark, sentence):
     parts = words(9, 60).split()
