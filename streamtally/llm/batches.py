@@ -7,15 +7,17 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from streamtally.llm.text import slices
+from streamtally.llm.text import SLICE_BYTES, slices
 
 
-def map_slices(df: DataFrame, text: str, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``fn`` to slices of ``df`` that hold a few megabytes of column ``text`` each."""
+def map_slices(
+    df: DataFrame, text: str, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = SLICE_BYTES
+) -> DataFrame:
+    """Apply ``fn`` to slices of ``df`` that hold about ``limit`` bytes of column ``text`` each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, limit):
                 yield fn(part)
 
     return df.mapInArrow(run, schema)

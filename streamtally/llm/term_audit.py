@@ -21,6 +21,8 @@ from streamtally.storage import Staging
 LEAST_DOCS = 3
 TOP_TERMS = 200
 SCALE = 1_000_000_000
+# Text sorted at once; larger slices repeat fewer terms.
+SORTED_BYTES = 16 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -92,13 +94,14 @@ def term_counts(docs: DataFrame) -> DataFrame:
     Null texts, languages and sources count as empty ones.
     """
     filled = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    found = map_slices(filled, "text", _slice_counts, "lang string, source string, term string, n long, docs long")
+    found = map_slices(filled, "text", _slice_counts, "lang string, source string, term string, n long, docs long", SORTED_BYTES)
     return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def _rate(count: str, total: str = "total", terms: str = "terms") -> str:
-    """The smoothed share of ``count`` in billionths; decimals hold the product for any count."""
-    return f"1 + (cast({SCALE} as decimal(10, 0)) * cast({count} + 1 as decimal(20, 0))) div ({total} + {terms})"
+    """The smoothed share of ``count`` in billionths; decimals hold products that long integers can't."""
+    exact = f"(cast({SCALE} as decimal(10, 0)) * cast({count} + 1 as decimal(20, 0))) div ({total} + {terms})"
+    return f"1 + if({count} < {2**63 // SCALE - 1}, ({SCALE}L * ({count} + 1)) div ({total} + {terms}), {exact})"
 
 
 def _divergence(p: str, q: str) -> str:
