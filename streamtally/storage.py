@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,6 +32,18 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/streamtally/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as that takes it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, or one without rows if nothing was ever written there."""
+    files, found = file_system(spark, path)
+    return spark.read.schema(schema).parquet(path) if files.exists(found) else spark.createDataFrame([], schema)
+
+
 class Staging:
     """Named working tables of one job run, in a shared folder made for it."""
 
@@ -69,6 +82,6 @@ class Staging:
         """Delete tables that this object has saved and that nothing reads any more."""
         for name in names:
             if name in self._made:
-                path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                files, path = file_system(self.spark, self.path(name))
+                files.delete(path, True)
                 self._made.discard(name)

@@ -51,9 +51,11 @@ def _existing(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(table) if stored else None
 
 
-def write_epoch(df: DataFrame, table: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows to ``<table>/epoch=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{EPOCH_COL}={int(epoch_id)}")
+def write_epoch(df: DataFrame, table: str, epoch_id: int) -> DataFrame:
+    """Write one micro-batch's rows to ``<table>/epoch=<id>``, replacing an earlier attempt, and return them as stored."""
+    path = f"{table.rstrip('/')}/{EPOCH_COL}={int(epoch_id)}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def upsert_batch(keys: Sequence[str], table: str) -> Callable[[DataFrame, int], None]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-TABLES = ("socket_lines", "kafka_records", "landed_files", "stream_jobs", "job_runs")
+TABLES = ("socket_lines", "kafka_records", "landed_files", "alarm_lines", "stream_jobs", "job_runs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
