@@ -6,7 +6,6 @@ from streamtally.streaming.jobs import (
     latest_per_key,
     run_to_end,
     totals_stream,
-    upsert_stream,
     watermarked_window_counts,
 )
 from streamtally.streaming.sources import (
@@ -28,6 +27,5 @@ __all__ = [
     "socket_stream",
     "table_stream",
     "totals_stream",
-    "upsert_stream",
     "watermarked_window_counts",
 ]

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: landing, keyed upserts and checkpointed running totals.
+"""Structured Streaming jobs: landing and checkpointed running totals.
 
 Every job writes through a checkpoint, so a stop and restart resumes where it
 left off.  Sinks that Spark cannot make exactly-once by itself are written
@@ -44,13 +44,6 @@ def land_lines(
     return _start(writer, checkpoint, trigger)
 
 
-def _existing(spark: SparkSession, table: str) -> DataFrame | None:
-    """The stored table, or None before its first batch; a damaged table raises an error."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    stored = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-    return spark.read.parquet(table) if stored else None
-
-
 def write_epoch(df: DataFrame, table: str, epoch_id: int) -> DataFrame:
     """Write one micro-batch's rows to ``<table>/epoch=<id>``, replacing an earlier attempt, and return them as stored."""
     path = f"{table.rstrip('/')}/{EPOCH_COL}={int(epoch_id)}"
@@ -58,33 +51,6 @@ def write_epoch(df: DataFrame, table: str, epoch_id: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def upsert_batch(keys: Sequence[str], table: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` body that inserts rows whose key the table does not hold yet.
-
-    Copies inside the batch merge first; keys already stored by earlier
-    batches are skipped with an anti-join that reads only their key columns.
-    """
-
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates(list(keys))
-        stored = _existing(spark, table)
-        if stored is not None:
-            older = stored.where(F.col(EPOCH_COL) != epoch_id).select(*keys)
-            fresh = fresh.join(older, list(keys), "left_anti")
-        write_epoch(fresh, table, epoch_id)
-
-    return run
-
-
-def upsert_stream(
-    records: DataFrame, keys: Sequence[str], table: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep ``table`` holding each key of the stream once, across retries and restarts."""
-    writer = records.writeStream.foreachBatch(upsert_batch(keys, table))
-    return _start(writer, checkpoint, trigger)
-
-
 def delta_stream(
     rows: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
@@ -133,7 +99,11 @@ def changed_rows_stream(counts: DataFrame, table: str, checkpoint: str, trigger:
 
 def latest_per_key(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """The row of each key from the latest batch that wrote it."""
-    stored = spark.read.parquet(table)
+    return latest_rows(spark.read.parquet(table), keys)
+
+
+def latest_rows(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows stored per micro-batch, the latest one of each key."""
     w = Window.partitionBy(*keys).orderBy(F.col(EPOCH_COL).desc())
     ranked = stored.withColumn("_rn", F.row_number().over(w))
     return ranked.where(F.col("_rn") == 1).drop("_rn", EPOCH_COL)

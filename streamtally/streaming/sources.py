@@ -8,11 +8,11 @@ over history and tested.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.storage import file_system
+
 # Bytes of a stored table that one micro-batch reads, so that a failure repeats no more than that.
 TRIGGER_BYTES = 256 << 30
 
@@ -98,7 +98,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES)
-    if os.path.isdir(path) or "://" in path:
+    files, found = file_system(spark, path)
+    if files.getFileStatus(found).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 

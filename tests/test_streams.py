@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import permutations
+from pathlib import Path
 
 import pytest
 from oracle import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from streamtally.plans import streams as st
+from streamtally.plans.common import distinct_records
 from streamtally.streaming import jobs
+from streamtally.streaming.merge import MergedTable
 from streamtally.streaming.sources import folder_stream
 
 CASES = [
     (st.socket_lines_landing, st.SOCKET_LINES_LANDING_SQL),
     (st.kafka_records_landing, st.KAFKA_RECORDS_LANDING_SQL),
+    (st.kafka_current_values, st.KAFKA_CURRENT_VALUES_SQL),
     (st.word_totals_upsert, st.WORD_TOTALS_UPSERT_SQL),
     (st.resumable_totals, st.RESUMABLE_TOTALS_SQL),
 ]
@@ -50,18 +55,58 @@ def test_landing_restart_neither_loses_nor_repeats(spark, scratch):
     assert [r.batch_ms for r in got] == [1709542805000, 1709542810000, 1709542810000, 1709542810000, 1709542815000]
 
 
-def test_upsert_retry_and_redelivery(spark, scratch):
+RECORDS = "topic string, partition int, key string, offset long, timestamp timestamp, value string"
+
+
+def test_merge_of_a_retried_batch_changes_nothing(spark, scratch):
     # Made-up records: offset 7 is delivered twice, once in each batch.
-    rows = spark.createDataFrame(
-        [("t", 0, 7, "a"), ("t", 0, 7, "a"), ("t", 0, 8, "b")], "topic string, partition int, offset long, line string"
-    )
-    later = spark.createDataFrame([("t", 0, 7, "a"), ("t", 0, 9, "c")], "topic string, partition int, offset long, line string")
-    body = jobs.upsert_batch(st.RECORD_KEY, f"{scratch}/t")
-    body(rows, 0)
-    body(rows, 0)
-    body(later, 1)
-    got = spark.read.parquet(f"{scratch}/t").drop("epoch")
-    assert sorted(r.offset for r in got.collect()) == [7, 8, 9]
+    rows = spark.createDataFrame([("t", 0, 7, "a"), ("t", 0, 7, "a"), ("t", 0, 8, "b")], "topic string, partition int, offset long, line string")
+    later = spark.createDataFrame([("t", 0, 7, "a"), ("t", 0, 9, "c")], rows.schema)
+    table = MergedTable(spark, f"{scratch}/t", st.RECORD_KEY, distinct_records, buckets=16)
+    for batch, epoch in ((rows, 0), (rows, 0), (later, 1), (later, 1)):
+        table.merge(batch, epoch)
+    assert sorted(r.offset for r in table.rows(rows.schema).collect()) == [7, 8, 9]
+
+
+def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    """Totals add up over batches, and a batch with one word writes one bucket."""
+    schema = "word string, total long, first_batch_ms long, last_batch_ms long"
+    table = MergedTable(spark, f"{scratch}/t", ["word"], st.merged_word_totals, buckets=16)
+    table.merge(spark.createDataFrame([(f"w{i}", 1, 5, 5) for i in range(200)], schema), 0)
+    for _ in range(2):
+        table.merge(spark.createDataFrame([("w3", 2, 10, 10), ("w3", 1, 15, 15)], schema), 1)
+    written = {n.name for n in Path(f"{scratch}/t/rows/epoch=1").iterdir() if n.is_dir()}
+    got = {r.word: r[1:] for r in table.rows(spark.createDataFrame([], schema).schema).collect()}
+    assert len(written) == 1 and len(got) == 200
+    assert got.pop("w3") == (4, 5, 15) and set(got.values()) == {(1, 5, 5)}
+
+
+@pytest.mark.parametrize("order", list(permutations(range(3))))
+def test_current_values_do_not_depend_on_reading_order(spark, scratch, order):
+    # Made-up records: key a is deleted last, key b is deleted and set again.
+    when = _utc(9, 0)
+    parts = [
+        [("t", 0, "a", 1, when, "x"), ("t", 0, "b", 2, when, "x"), ("t", 1, "a", 1, when, "")],
+        [("t", 0, "a", 5, when, None), ("t", 0, "b", 4, when, None), ("t", 0, "a", 3, when, "y")],
+        [("t", 0, "b", 6, when, "z"), ("t", 0, "a", 4, when, "old")],
+    ]
+    table = MergedTable(spark, f"{scratch}/t", st.VALUE_KEY, st.latest_values, buckets=2)
+    for epoch, part in enumerate(order):
+        table.merge(spark.createDataFrame(parts[part], RECORDS), epoch)
+    held = table.rows(spark.createDataFrame([], RECORDS).schema).where("value is not null").collect()
+    assert {(r.partition, r.key, r.offset, r.value) for r in held} == {(0, "b", 6, "z"), (1, "a", 1, "")}
+
+
+def test_tables_are_read_wherever_they_lie(spark, small_dir, scratch):
+    """A file, a folder, and a folder named with its scheme give the same stream; an empty table gives no rows."""
+    lines = spark.read.parquet(f"{small_dir}/socket_lines.parquet")
+    lines.repartition(3).write.parquet(f"{scratch}/in/socket_lines.parquet")
+    want = st.word_totals_upsert(spark, small_dir)
+    for place in (f"{scratch}/in", f"file:{scratch}/in"):
+        got = st.word_totals_upsert(spark, place)
+        assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    lines.limit(0).write.parquet(f"{scratch}/none/socket_lines.parquet")
+    assert st.word_totals_upsert(spark, f"{scratch}/none").isEmpty() and st.socket_lines_landing(spark, f"{scratch}/none").isEmpty()
 
 
 def test_resumed_equals_unbroken(spark, small_dir, scratch):
@@ -99,9 +144,10 @@ def test_stream_watermark_drops_late_rows(spark, scratch):
     assert {"a", "b"} <= words
 
 
-def test_event_time_counts_without_late_rows(spark, small_dir):
-    """Read as one micro-batch, no record is late, so every token is counted."""
+def test_event_time_counts_drop_late_records(spark, mid_dir):
+    """Records that an hour's reading finds behind the watermark are missing, and all others count."""
     from streamtally.plans.kafka import kafka_batch_counts
 
-    got = st.watermarked_event_time_counts(spark, small_dir)
-    assert got.agg(F.sum("cnt")).first()[0] == kafka_batch_counts(spark, small_dir).agg(F.sum("cnt")).first()[0]
+    counted = st.watermarked_event_time_counts(spark, mid_dir).agg(F.sum("cnt")).first()[0]
+    total = kafka_batch_counts(spark, mid_dir).agg(F.sum("cnt")).first()[0]
+    assert 0.9 * total < counted < total
