@@ -160,12 +160,12 @@ def reading_hours(records: DataFrame, blocks: int = OFFSET_BLOCKS) -> DataFrame:
 
     Offsets tell the order in which a partition got its records.  Each
     partition is cut into ``blocks`` stretches of offsets, and a stretch was
-    there by the median time of its records, which late ones don't move.
+    there by the latest time of its records: times can lag, but not run ahead.
     """
     ends = records.groupBy("topic", "partition").agg(F.min("offset").alias("_low"), F.max("offset").alias("_high"))
     block = F.floor((F.col("offset") - F.col("_low")) * blocks / (F.col("_high") - F.col("_low") + 1))
     placed = records.join(ends, ["topic", "partition"]).withColumn("_block", block)
-    times = placed.groupBy("topic", "partition", "_block").agg(F.percentile_approx("timestamp", 0.5).alias("_read"))
+    times = placed.groupBy("topic", "partition", "_block").agg(F.max("timestamp").alias("_read"))
     return placed.join(times, ["topic", "partition", "_block"]).withColumn("part", hours("_read")).drop("_low", "_high", "_block", "_read")
 
 
