@@ -30,7 +30,7 @@ from streamtally.plans.common import (
 )
 from streamtally.plans.runs import placed_records, run_ticks, runs_of
 from streamtally.sinks.reports import count_report, follow_reports
-from streamtally.sinks.text import batch_folder_lines, write_batch_folders
+from streamtally.sinks.text import batch_folder_lines, read_batch_folders, write_batch_folders
 from streamtally.sources.tables import KAFKA_RECORDS, kafka_records, stream_jobs
 from streamtally.storage import Staging, shared_folder
 from streamtally.streaming.jobs import kept_counts
@@ -441,6 +441,21 @@ FROM grid g ASOF JOIN cum c ON c.run_id = g.run_id AND c.word = g.word AND g.t >
 )
 
 
+def kafka_saved_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``batch_ms, line``: the ``(word,total)`` lines that job kafka_running saved at each tick, read back.
+
+    Only line feeds end lines, so a word that holds one spans several rows.
+    """
+    folder = shared_folder(spark, RUNNING_JOB)
+    kafka_word_count(spark, data_dir, folder)
+    return read_batch_folders(spark, output_prefix(spark, data_dir, RUNNING_JOB, folder)).select("batch_ms", "line")
+
+
+KAFKA_SAVED_TOTALS_SQL = f"""
+SELECT batch_ms, unnest(string_split('(' || word || ',' || total || ')', chr(10))) AS line FROM ({KAFKA_WORD_COUNT_SQL})
+"""
+
+
 def kafka_topics_running_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """``batch_ms, word, total``: running totals of job kafka_multi over its topic list.
 

@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.storage import file_system
+
 
 def batch_folder_lines(
     counts: DataFrame, key_col: str = "word", value_col: str = "cnt", batch_col: str = "batch_ms"
@@ -55,7 +57,10 @@ def write_batch_folders(lines: DataFrame, prefix: str, batch_col: str = "batch_m
 
 
 def read_batch_folders(spark: SparkSession, prefix: str) -> DataFrame:
-    """``batch_ms, word, line``: the lines of all folders ``<prefix>-<batch_ms>``."""
+    """``batch_ms, word, line``: the lines of all folders ``<prefix>-<batch_ms>``, none if there is no such folder."""
+    files, path = file_system(spark, f"{prefix}-*")
+    if not files.globStatus(path):
+        return spark.createDataFrame([], "batch_ms long, word string, line string")
     saved = spark.read.text(f"{prefix}-*", lineSep="\n")
     return saved.select(
         F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]*$", 1).cast("bigint").alias("batch_ms"),

@@ -8,13 +8,20 @@ over history and tested.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.text import content_lines, decode_utf8
 from streamtally.storage import file_system
 
 # Bytes of a stored table that one micro-batch reads, so that a failure repeats no more than that.
 TRIGGER_BYTES = 256 << 30
+# The file source leaves out files much older than the newest one, unless their age may be this.
+ANY_AGE = "36500d"
+# The fixed schema of Spark's reader of whole files.
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -32,34 +39,27 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
 def directory_stream(
     spark: SparkSession,
     folder: str,
-    suffix: str | None = None,
-    lookback_s: int | None = None,
+    suffix: str = "",
+    since: dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """``line, file_name, modified``: lines of files that land in ``folder``, each file once.
+    """``line, file_name, modified``: lines of the files that land in ``folder``, each file once.
 
-    Only top-level files whose names end in ``suffix`` are read (names starting
-    with '_' or '.' are always skipped by the file source).  With
-    ``lookback_s``, files already present are read when no older than that;
-    the age test runs on the file's modification time.
+    Only files that lie directly in the folder are read, whose names end in
+    ``suffix`` and start with neither '_' nor '.', and that were not modified
+    before ``since``.  A file that lands later counts by the same rules, however old it is
+    next to the others.  Files are read whole, so that a byte-order mark and
+    lone carriage returns come out as they are.
     """
-    reader = spark.readStream.format("text")
-    if suffix:
-        reader = reader.option("pathGlobFilter", f"*{suffix}")
-    if lookback_s is not None:
-        reader = reader.option("maxFileAge", f"{int(lookback_s)}s")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", f"*{suffix}").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger)).option("latestFirst", False)
-    raw = reader.load(folder)
-    out = raw.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-    )
-    if lookback_s is not None:
-        oldest = F.current_timestamp() - F.make_interval(secs=F.lit(int(lookback_s)))
-        out = out.where(F.col("modified") >= oldest)
-    return out
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    files = reader.load(folder).withColumn("file_name", F.regexp_extract("_metadata.file_path", "[^/]*$", 0))
+    files = files.select(F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"), F.col("modificationTime").alias("modified"), "content")
+    chosen = ~F.col("file_name").startswith("_") & ~F.col("file_name").startswith(".")
+    if since is not None:
+        chosen &= F.col("modified") >= F.lit(since)
+    return files.where(chosen).select(F.explode(content_lines(decode_utf8("content"))).alias("line"), "file_name", "modified")
 
 
 def kafka_stream(

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from oracle import assert_same_rows, duck
 
 from streamtally.plans import files as fl
+from streamtally.plans import readings as rd
+from streamtally.storage import read_stored
+from streamtally.streaming.jobs import run_to_end
+from streamtally.streaming.sources import directory_stream
 
 CASES = [
     (fl.file_selection_audit, fl.FILE_SELECTION_AUDIT_SQL),
@@ -129,3 +136,76 @@ def test_pacing_order(spark, small_dir):
     files = fl.read_files(spark, small_dir, ("file_id", "modified", "path"))
     rows = got.join(files, "file_id").orderBy("modified", "path", "file_id").collect()
     assert [r.trigger_no for r in rows] == sorted(r.trigger_no for r in rows)
+
+
+def _readings(files) -> tuple[dict, int]:
+    """The readings by file and line, and the number of quarantined lines, in plain Python."""
+    first = {}
+    for f in sorted(files, key=lambda f: (f["modified"], f["path"], f["file_id"])):
+        if _visible_top(f) and f["file_name"].endswith(".csv"):
+            first.setdefault(f["content"], f)
+    found, bad = {}, 0
+    for f in first.values():
+        for no, line in enumerate(text_lines(f["content"].removeprefix(b"\xef\xbb\xbf")), 1):
+            parts = [p.strip(" ") for p in line.split(",", 4)]
+            if not line.strip(" ") or parts[0] == "reading_id":
+                continue
+            if len(parts) < 5 or not parts[0] or not re.fullmatch(r"(-?[0-9]+(\.[0-9]+)?|NaN)?", parts[3]):
+                bad += 1
+                continue
+            level = float(parts[3]) if parts[3] not in ("", "NaN") else None
+            found[f["file_id"], no] = (*parts[:3], level, parts[4])
+    return found, bad
+
+
+def test_each_line_is_a_reading_or_skipped_or_quarantined(spark, mid_dir, scratch):
+    con = duck(mid_dir)
+    cols = ("file_id", "path", "file_name", "modified", "content")
+    want, bad = _readings([dict(zip(cols, r, strict=True)) for r in con.execute(f"SELECT {', '.join(cols)} FROM landed_files").fetchall()])
+    rd.land_readings(spark, mid_dir, f"{scratch}/lines")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in spark.read.schema(rd.READING).parquet(f"{scratch}/lines/outcome=reading").collect()}
+    assert got == want and got
+    quarantined = read_stored(spark, f"{scratch}/lines/outcome=quarantined", "file_id long, line_no long, text string").collect()
+    assert len(quarantined) == bad and all(r.text for r in quarantined)
+    report = {r.site: r[1:] for r in rd.site_level_report(spark, mid_dir).collect()}
+    for site, (readings, failed, levels, mean) in report.items():
+        rows = [r for r in want.values() if r[1] == site]
+        known = [r[3] for r in rows if r[3] is not None]
+        assert (readings, failed, levels) == (len(rows), sum(r[2] == "FAIL" for r in rows), len(known))
+        assert mean == (pytest.approx(sum(known) / len(known)) if known else None)
+    assert len(report) == len({r[1] for r in want.values()})
+
+
+def test_odd_lines_of_readings(spark):
+    # Made-up lines: too few commas, commas and quotes in the note, odd levels, spaces, a lone header.
+    text = "\ufeff reading_id ,site,status,level,note\r\n\r1,a,OK, 2.5 ,x, \"y, z\" \n2,a,OK,1\n,a,OK,1,\n3,,FAIL,NaN,\n4,a,ok,1e3,\n5,a,ok,-7,\n6,a,ok,.5,\n   "
+    files = spark.createDataFrame([(1, bytearray(text.encode()))], "file_id long, content binary")
+    rows = rd.parsed_lines(files).orderBy("line_no").collect()
+    assert [r.outcome[0] for r in rows] == list("ssrqqrqrqs")
+    assert [(r.line_no, r.site, r.level, r.note) for r in rows if r.outcome == "reading"] == [(3, "a", 2.5, 'x, "y, z"'), (6, "", None, ""), (8, "a", -7.0, "")]
+
+
+def test_watched_folder_is_read_once_across_a_stop(spark, scratch):
+    """Made-up files: each accepted one is read by the first run that finds it, with all its lines."""
+    folder = Path(scratch, "in")
+    (folder / "sub").mkdir(parents=True)
+    since = dt.datetime(2024, 2, 3, 9, tzinfo=dt.timezone.utc)
+
+    def land(name: str, content: bytes, age_s: int = 0) -> None:
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (since.timestamp() - age_s,) * 2)
+
+    def run() -> None:
+        lines = directory_stream(spark, str(folder), ".csv", since)
+        writer = lines.writeStream.option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/checkpoint")
+        run_to_end(writer.trigger(availableNow=True).start())
+
+    for name in ("a.csv", "a.CSV", "a.csv.tmp", "_a.csv", "_a=1.csv", ".a.csv", "sub/a.csv"):
+        land(name, b"\xef\xbb\xbfone\r\rtwo\xff\r\n")
+    land("old.csv", b"old", 1)
+    run()
+    land("b.csv", b"\nthree", -90 * 86_400)
+    land("late.csv", b"four\n")
+    run()
+    got = Counter((r.file_name, r.line) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == Counter([("a.csv", "\ufeffone"), ("a.csv", ""), ("a.csv", "two\ufffd"), ("b.csv", ""), ("b.csv", "three"), ("late.csv", "four")])
