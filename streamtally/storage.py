@@ -85,3 +85,7 @@ class Staging:
                 files, path = file_system(self.spark, self.path(name))
                 files.delete(path, True)
                 self._made.discard(name)
+
+    def keep(self, *names: str) -> None:
+        """Delete all tables that this object has saved but these."""
+        self.drop(*self._made.difference(names))
