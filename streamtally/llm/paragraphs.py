@@ -87,30 +87,36 @@ def _classes(units: DataFrame, similarity: float, recall: float, stage: Staging)
     firsts = places.groupBy("id").agg(F.min(F.struct("key", "place", "start")).alias("first"), F.first("bytes").alias("bytes"))
     firsts = stage.save(firsts.select("id", "first.*", "bytes"), "firsts")
     bands = bands_needed(similarity, recall)
+    needed = ("lines", "places", "firsts")
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text")):
+            ids, first = np.unique(part.column("id").to_numpy(), return_index=True)
+            part = part.take(pa.array(first))
             values, _ = minhash_bins(part.column("text"), bands * BAND_ROWS)
             values = values.reshape(len(part), bands, BAND_ROWS)
             marks = np.broadcast_to(mix(np.arange(bands)), (len(part), bands)).copy()
             for row in range(BAND_ROWS):
                 marks = mix(marks ^ values[:, :, row], row)
-            ids = np.repeat(part.column("id").to_numpy(), bands)
-            yield pa.RecordBatch.from_arrays([pa.array(marks.reshape(-1).view(np.int64)), pa.array(ids)], ["band", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(c) for c in marks.view(np.int64).T)], ["id", *names])
 
-    marks = stage.save(units.where("long").select("id", "text").mapInArrow(band, "band long, id long"), "bands")
+    names = [f"band{i}" for i in range(bands)]
+    marks = units.where("long").select("id", "text").mapInArrow(band, ", ".join(f"{c} long" for c in ("id", *names)))
+    marks = stage.save(marks.groupBy("id").agg(*(F.first(c).alias(c) for c in names)), "bands")
+    marks = marks.select("id", F.explode(F.array(*names)).alias("band"))
     shared = marks.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     edges = marks.join(stage.save(shared, "shared"), "band").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     edges = stage.save(edges, "edges")
-    stage.drop("bands", "shared")
+    stage.keep(*needed, "edges")
     groups = stage.save(components(edges, stage, "candidates").join(firsts.select("id", "bytes"), "id"), "groups")
+    stage.keep(*needed, "groups")
     wanted = firsts.join(groups.select("id"), "id").select("id", "key", "place", "start")
     texts = _matching(units, wanted, "id", "key", "place", "start").select("id", "text")
     links, _ = link_similar(texts, groups, similarity, stage)
     named = firsts.join(components(links, stage, "classes"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = named.groupBy("component").agg(F.min(F.struct("key", "place", "start")).alias("kept"))
     named = stage.save(named.join(kept, "component").select("id", "kept"), "kept")
-    stage.drop("edges", "groups", "firsts")
+    stage.keep("lines", "places", "kept")
     return places.join(named, "id")
 
 
