@@ -83,9 +83,11 @@ def _classes(units: DataFrame, similarity: float, recall: float, stage: Staging)
     class, and so are similar ones that are ``long``.
     """
     units = units.withColumn("id", F.xxhash64("text"))
-    places = stage.save(units.select("id", "key", "place", "start", F.octet_length("text").cast("long").alias("bytes")), "places")
-    firsts = places.groupBy("id").agg(F.min(F.struct("key", "place", "start")).alias("first"), F.first("bytes").alias("bytes"))
-    firsts = stage.save(firsts.select("id", "first.*", "bytes"), "firsts")
+    places = stage.save(units.select("id", "key", "place", "start", "long", F.octet_length("text").cast("long").alias("bytes")), "places")
+    place = F.struct("key", "place", "start")
+    firsts = places.groupBy("id").agg(F.min(place).alias("first"), F.min(F.when(F.col("long"), place)).alias("long_first"), F.first("bytes").alias("bytes"))
+    firsts = stage.save(firsts.select("id", "first.*", "long_first", "bytes"), "firsts")
+    places = places.drop("long")
     bands = bands_needed(similarity, recall)
     needed = ("lines", "places", "firsts")
 
@@ -110,8 +112,8 @@ def _classes(units: DataFrame, similarity: float, recall: float, stage: Staging)
     stage.keep(*needed, "edges")
     groups = stage.save(components(edges, stage, "candidates").join(firsts.select("id", "bytes"), "id"), "groups")
     stage.keep(*needed, "groups")
-    wanted = firsts.join(groups.select("id"), "id").select("id", "key", "place", "start")
-    texts = _matching(units, wanted, "id", "key", "place", "start").select("id", "text")
+    wanted = firsts.join(groups.select("id"), "id").select("id", "long_first.*")
+    texts = _matching(units.where("long"), wanted, "id", "key", "place", "start").select("id", "text")
     links, _ = link_similar(texts, groups, similarity, stage)
     named = firsts.join(components(links, stage, "classes"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = named.groupBy("component").agg(F.min(F.struct("key", "place", "start")).alias("kept"))
