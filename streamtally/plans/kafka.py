@@ -10,6 +10,8 @@ views named after the tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from streamtally.plans.common import (
     tokens_sql,
 )
 from streamtally.plans.runs import placed_records, run_ticks, runs_of
-from streamtally.sinks.reports import count_report, follow_reports
+from streamtally.sinks.reports import count_report
 from streamtally.sinks.text import batch_folder_lines, read_batch_folders, write_batch_folders
 from streamtally.sources.tables import KAFKA_RECORDS, kafka_records, stream_jobs
 from streamtally.storage import Staging, shared_folder
@@ -392,23 +394,28 @@ GROUP BY r.run_id, r.first_b
 )
 
 
-def _job_counts(spark: SparkSession, data_dir: str, job: str, folder: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    """``batch_ms, *keys, word, cnt`` of the records that a job has read, counted by a checkpointed stream."""
+def _job_totals(
+    spark: SparkSession, data_dir: str, job: str, folder: str | None, totals: Callable[[DataFrame, DataFrame], DataFrame], keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """``batch_ms, word, total`` of the records that a job has read, counted by a checkpointed stream.
+
+    ``totals`` makes them from the counts by batch, ``keys`` and word, and the
+    ticks that fired.  Each tick's totals are saved as text and reported.
+    """
+    place = folder or shared_folder(spark, job)
+    ticks = run_ticks(runs_of(spark, data_dir, job), KAFKA_BATCH_MS).select("batch_ms")
 
     def count(records: DataFrame) -> DataFrame:
         placed = _placed_lines(records, data_dir, job)
         return batch_counts(split_words(placed, keep=(*keys, "batch_ms")), keys=(*keys, "word"))
 
-    return kept_counts(table_stream(spark, data_dir, KAFKA_RECORDS).select("topic", "timestamp", "value"), count, folder)
-
+    def report(counts: DataFrame) -> DataFrame:
+        return count_report(ticks, totals(counts, ticks), value_col="total")
 
-def _publish_totals(spark: SparkSession, data_dir: str, job: str, folder: str, totals: DataFrame) -> DataFrame:
-    """Save a job's full totals of each tick as text, and report them."""
-    lines = batch_folder_lines(totals, value_col="total")
-    write_batch_folders(lines, output_prefix(spark, data_dir, job, folder))
-    ticks = run_ticks(runs_of(spark, data_dir, job), KAFKA_BATCH_MS).select("batch_ms")
-    follow_reports(lambda: count_report(ticks, totals, value_col="total"))
-    return totals
+    records = table_stream(spark, data_dir, KAFKA_RECORDS).select("topic", "timestamp", "value")
+    found = totals(kept_counts(records, count, place, report, ends=folder is None), ticks)
+    write_batch_folders(batch_folder_lines(found, value_col="total"), output_prefix(spark, data_dir, job, place))
+    return found
 
 
 def kafka_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -418,12 +425,12 @@ def kafka_word_count(spark: SparkSession, data_dir: str, folder: str | None = No
     land in the next run's first batch.  Checkpoint, counts and the saved
     ``(word,total)`` lines of each tick are in ``folder``, by default a new one.
     """
-    folder = folder or shared_folder(spark, RUNNING_JOB)
-    delta = _job_counts(spark, data_dir, RUNNING_JOB, folder, keys=("run_id", "last_batch_ms"))
-    totals = running_totals(
-        delta, KAFKA_BATCH_MS, F.col("last_batch_ms"), keys=("run_id", "last_batch_ms", "word")
-    )
-    return _publish_totals(spark, data_dir, RUNNING_JOB, folder, totals.select("batch_ms", "word", "total"))
+
+    def totals(counts: DataFrame, ticks: DataFrame) -> DataFrame:
+        found = running_totals(counts, KAFKA_BATCH_MS, F.col("last_batch_ms"), keys=("run_id", "last_batch_ms", "word"))
+        return found.select("batch_ms", "word", "total")
+
+    return _job_totals(spark, data_dir, RUNNING_JOB, folder, totals, keys=("run_id", "last_batch_ms"))
 
 
 KAFKA_WORD_COUNT_SQL = (
@@ -463,12 +470,11 @@ def kafka_topics_running_count(spark: SparkSession, data_dir: str, folder: str |
     that arrived while it was down land in the next run's first batch.
     ``folder`` is used as in :func:`kafka_word_count`.
     """
-    folder = folder or shared_folder(spark, MULTI_JOB)
-    delta = _job_counts(spark, data_dir, MULTI_JOB, folder)
-    ticks = run_ticks(runs_of(spark, data_dir, MULTI_JOB), KAFKA_BATCH_MS).select("batch_ms")
-    end = ticks.agg(F.max("batch_ms")).scalar()
-    totals = running_totals(delta, KAFKA_BATCH_MS, end, ticks=ticks)
-    return _publish_totals(spark, data_dir, MULTI_JOB, folder, totals)
+
+    def totals(counts: DataFrame, ticks: DataFrame) -> DataFrame:
+        return running_totals(counts, KAFKA_BATCH_MS, ticks.agg(F.max("batch_ms")).scalar(), ticks=ticks)
+
+    return _job_totals(spark, data_dir, MULTI_JOB, folder, totals)
 
 
 KAFKA_TOPICS_RUNNING_COUNT_SQL = (

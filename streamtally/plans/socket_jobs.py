@@ -14,6 +14,8 @@ go to the logger ``streamtally.reports``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from streamtally.plans.common import (
     WINDOW_MS,
     socket_tokens,
 )
-from streamtally.sinks.reports import changes_report, count_report, follow_reports
+from streamtally.sinks.reports import changes_report, count_report
 from streamtally.sources.tables import SOCKET_LINES
 from streamtally.storage import shared_folder
 from streamtally.streaming.jobs import kept_counts
@@ -40,15 +42,25 @@ CHANGED_JOB = "sock_changed"
 WINDOW_JOB = "sock_window"
 
 
-def _job_counts(spark: SparkSession, data_dir: str, job: str, folder: str | None, keys: tuple[str, ...] = ()) -> DataFrame:
-    """``batch_ms, *keys, word, cnt`` of the lines that the job's runs received; keys are columns of the runs."""
+def _job_counts(
+    spark: SparkSession,
+    data_dir: str,
+    job: str,
+    folder: str | None,
+    report: Callable[[DataFrame], DataFrame],
+    keys: tuple[str, ...] = (),
+) -> DataFrame:
+    """``batch_ms, *keys, word, cnt`` of the lines that the job's runs received; keys are columns of the runs.
+
+    Without a ``folder`` the job can't go on later, so its last ticks are reported as well.
+    """
 
     def count(lines: DataFrame) -> DataFrame:
         received = counted_lines(lines, runs_of(lines.sparkSession, data_dir, job))
         return batch_counts(socket_tokens(received, keep=keys), keys=(*keys, "word"))
 
     lines = table_stream(spark, data_dir, SOCKET_LINES).select("arrival", "line")
-    return kept_counts(lines, count, folder or shared_folder(spark, job))
+    return kept_counts(lines, count, folder or shared_folder(spark, job), report, ends=folder is None)
 
 
 def _job_ticks(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -57,9 +69,8 @@ def _job_ticks(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
 
 def batch_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """``batch_ms, word, cnt``: per-batch word counts of the lines each run received."""
-    counts = _job_counts(spark, data_dir, BATCH_JOB, folder)
-    follow_reports(lambda: count_report(_job_ticks(spark, data_dir, BATCH_JOB), counts))
-    return counts
+    ticks = _job_ticks(spark, data_dir, BATCH_JOB)
+    return _job_counts(spark, data_dir, BATCH_JOB, folder, lambda counts: count_report(ticks, counts))
 
 
 def running_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -69,9 +80,14 @@ def running_word_count(spark: SparkSession, data_dir: str, folder: str | None =
     """
     ticks = _job_ticks(spark, data_dir, RUNNING_JOB)
     end = ticks.agg(F.max("batch_ms")).scalar()
-    totals = running_totals(_job_counts(spark, data_dir, RUNNING_JOB, folder), SOCKET_BATCH_MS, end, ticks=ticks)
-    follow_reports(lambda: count_report(ticks, totals, value_col="total"))
-    return totals
+
+    def totals(counts: DataFrame) -> DataFrame:
+        return running_totals(counts, SOCKET_BATCH_MS, end, ticks=ticks)
+
+    def report(counts: DataFrame) -> DataFrame:
+        return count_report(ticks, totals(counts), value_col="total")
+
+    return totals(_job_counts(spark, data_dir, RUNNING_JOB, folder, report))
 
 
 def changed_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -81,9 +97,14 @@ def changed_word_count(spark: SparkSession, data_dir: str, folder: str | None =
     """
     ticks = _job_ticks(spark, data_dir, CHANGED_JOB)
     end = ticks.agg(F.max("batch_ms")).scalar()
-    totals = flagged_totals(_job_counts(spark, data_dir, CHANGED_JOB, folder), SOCKET_BATCH_MS, end, ticks=ticks)
-    follow_reports(lambda: changes_report(ticks, totals, totals.where("is_updated")))
-    return totals
+
+    def totals(counts: DataFrame) -> DataFrame:
+        return flagged_totals(counts, SOCKET_BATCH_MS, end, ticks=ticks)
+
+    def report(counts: DataFrame) -> DataFrame:
+        return changes_report(ticks, totals(counts), totals(counts).where("is_updated"))
+
+    return totals(_job_counts(spark, data_dir, CHANGED_JOB, folder, report))
 
 
 def window_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -102,24 +123,26 @@ def window_word_count(spark: SparkSession, data_dir: str, folder: str | None = N
         F.col("origin_ms")
         + F.floor((epoch_ms("stopped") - F.col("origin_ms")) / SLIDE_MS).cast("bigint") * SLIDE_MS,
     )
-    counts = _job_counts(spark, data_dir, WINDOW_JOB, folder, keys=("run_id",)).join(runs.drop("stopped"), "run_id")
-    sums = window_sums(
-        counts,
-        WINDOW_MS,
-        SLIDE_MS,
-        F.col("origin_ms"),
-        keys=("word",),
-        group=("run_id", "origin_ms", "last_slide_ms"),
-        weight_col="cnt",
-    ).where(F.col("window_end_ms") <= F.col("last_slide_ms"))
-    totals = window_running_totals(
-        sums, SLIDE_MS, F.col("last_slide_ms"), keys=("run_id", "word")
-    )
-    totals = totals.select("batch_ms", "word", "total")
     slides = F.sequence(F.col("origin_ms") + SLIDE_MS, F.col("last_slide_ms"), F.lit(SLIDE_MS).cast("bigint"))
     ticks = runs.where(F.col("last_slide_ms") > F.col("origin_ms")).select(F.explode(slides).alias("batch_ms"))
-    follow_reports(lambda: count_report(ticks, totals, value_col="total"))
-    return totals
+
+    def totals(counts: DataFrame) -> DataFrame:
+        sums = window_sums(
+            counts.join(runs.drop("stopped"), "run_id"),
+            WINDOW_MS,
+            SLIDE_MS,
+            F.col("origin_ms"),
+            keys=("word",),
+            group=("run_id", "origin_ms", "last_slide_ms"),
+            weight_col="cnt",
+        ).where(F.col("window_end_ms") <= F.col("last_slide_ms"))
+        found = window_running_totals(sums, SLIDE_MS, F.col("last_slide_ms"), keys=("run_id", "word"))
+        return found.select("batch_ms", "word", "total")
+
+    def report(counts: DataFrame) -> DataFrame:
+        return count_report(ticks, totals(counts), value_col="total")
+
+    return totals(_job_counts(spark, data_dir, WINDOW_JOB, folder, report, keys=("run_id",)))
 
 
 _RUNS_SQL = """

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.storage import read_stored
+
 REPORTS = logging.getLogger("streamtally.reports")
 # Items shown per list before it is cut.
 MAX_ITEMS = 100
@@ -71,6 +73,22 @@ def follow_reports(reports: Callable[[], DataFrame]) -> None:
         print_reports(reports(), REPORTS.info)
 
 
+def follow_ticks(reports: DataFrame, folder: str, before: int | None = None) -> None:
+    """Log the reports of all ticks before ``before`` that were not logged yet, in tick order.
+
+    ``folder`` remembers how far the log has come, also for a job that goes on there later.
+    """
+    told = read_stored(reports.sparkSession, f"{folder}/told", "batch_ms long").first()
+    last = told.batch_ms if told else None
+    due = reports if last is None else reports.where(F.col("batch_ms") > last)
+    due = due if before is None else due.where(F.col("batch_ms") < before)
+    for row in due.select("batch_ms", "report").orderBy("batch_ms").toLocalIterator():
+        REPORTS.info(row.report)
+        last = row.batch_ms
+    if last is not None:
+        reports.sparkSession.createDataFrame([(last,)], "batch_ms long").write.mode("overwrite").parquet(f"{folder}/told")
+
+
 def count_report(ticks: DataFrame, counts: DataFrame, key_col: str = "word", value_col: str = "cnt") -> DataFrame:
     """``batch_ms, report``: each tick's counts as ``count time:<ms> ms,List((key,n), ...)``."""
     item = F.format_string("(%s,%d)", F.col(key_col), F.col(value_col))

@@ -21,27 +21,21 @@ def batch_folder_lines(
     return counts.select(batch_col, key_col, line.alias("line"))
 
 
-def write_batch_folder(lines: DataFrame, prefix: str, batch_ms: int, line_col: str = "line") -> str:
-    """Write one batch's lines as text to ``<prefix>-<batch_ms>``, replacing a previous attempt."""
-    path = f"{prefix}-{int(batch_ms)}"
-    lines.select(line_col).write.mode("overwrite").text(path)
-    return path
-
-
 def write_batch_folders(lines: DataFrame, prefix: str, batch_col: str = "batch_ms", line_col: str = "line") -> int:
     """Write every batch's lines to its folder ``<prefix>-<batch_ms>``, one Spark job for all.
 
     The batches are written side by side under a new folder and then moved to
     their names.  Spark splits a batch that is much larger than the others
-    over several tasks.  Returns the number of batches.
+    over several tasks.  Folders that a batch replaces are moved to
+    ``<prefix>.replaced.<id>`` and stay there.  Returns the number of batches.
     """
-    spark = lines.sparkSession
-    staged = f"{prefix}.{uuid.uuid4().hex[:12]}"
+    spark, run = lines.sparkSession, uuid.uuid4().hex[:12]
+    staged, replaced = f"{prefix}.{run}", f"{prefix}.replaced.{run}"
     lines.select(batch_col, line_col).hint("rebalance", batch_col).write.partitionBy(batch_col).text(staged)
     new_path = spark._jvm.org.apache.hadoop.fs.Path
-    files = new_path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
+    files, folder = file_system(spark, staged)
     written = 0
-    for found in files.listStatus(new_path(staged)):
+    for found in files.listStatus(folder):
         name = found.getPath().getName()
         if not name.startswith(f"{batch_col}="):
             continue
@@ -49,10 +43,10 @@ def write_batch_folders(lines: DataFrame, prefix: str, batch_col: str = "batch_m
         batch_ms = name.partition("=")[2]
         target = new_path(f"{prefix}-{batch_ms}")
         if files.exists(target):
-            write_batch_folder(spark.read.text(f"{staged}/{name}", lineSep="\n"), prefix, batch_ms, "value")
-        else:
-            files.rename(found.getPath(), target)
-    files.delete(new_path(staged), True)
+            files.mkdirs(new_path(replaced))
+            files.rename(target, new_path(f"{replaced}/{batch_ms}"))
+        files.rename(found.getPath(), target)
+    files.delete(folder, True)
     return written
 
 

@@ -1,7 +1,6 @@
 """Structured Streaming: live sources and the checkpointed jobs that count them."""
 
 from streamtally.streaming.jobs import (
-    delta_stream,
     land_lines,
     latest_per_key,
     run_to_end,
@@ -17,7 +16,6 @@ from streamtally.streaming.sources import (
 )
 
 __all__ = [
-    "delta_stream",
     "directory_stream",
     "folder_stream",
     "kafka_stream",

@@ -9,6 +9,7 @@ never adds a second copy.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.functions.time import batch_end
+from streamtally.sinks.reports import REPORTS, follow_ticks
 
 EPOCH_COL = "epoch"
 
@@ -51,30 +53,42 @@ def write_epoch(df: DataFrame, table: str, epoch_id: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def delta_stream(
+def kept_counts(
     rows: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    table: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Store each micro-batch of ``rows`` reduced by ``reduce`` as one delta of ``table``."""
-    writer = rows.writeStream.foreachBatch(lambda batch, epoch_id: write_epoch(reduce(batch), table, epoch_id))
-    return _start(writer, checkpoint, trigger)
-
-
-def kept_counts(rows: DataFrame, count: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    count: Callable[[DataFrame], DataFrame],
+    folder: str,
+    report: Callable[[DataFrame], DataFrame] | None = None,
+    ends: bool = False,
+) -> DataFrame:
     """Counts of everything that a job has read so far, by ``count``'s key columns.
 
     ``count`` reduces a micro-batch to its keys and ``cnt``.  ``folder`` holds
     the job's checkpoint and the counts of each micro-batch under its id.
     After a stop or a failure, a job with the same folder goes on behind the
     last micro-batch that was stored.
+
+    ``report`` makes the reports of all ticks from such counts.  If someone
+    follows them, each is logged once, when its tick is over: when a
+    micro-batch has brought a row of a later one, or when the whole input
+    ``ends``.  Rows must then arrive in the order of their ticks.
     """
-    run_to_end(delta_stream(rows, count, f"{folder}/counts", f"{folder}/checkpoint"))
-    stored = rows.sparkSession.read.parquet(f"{folder}/counts").drop(EPOCH_COL)
-    keys = [c for c in stored.columns if c != "cnt"]
-    return stored.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    spark = rows.sparkSession
+
+    def stored() -> DataFrame:
+        deltas = spark.read.parquet(f"{folder}/counts").drop(EPOCH_COL)
+        return deltas.groupBy(*(c for c in deltas.columns if c != "cnt")).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        fresh = write_epoch(count(batch), f"{folder}/counts", epoch_id)
+        if report and REPORTS.isEnabledFor(logging.INFO):
+            latest = fresh.agg(F.max("batch_ms")).first()[0]
+            if latest is not None:
+                follow_ticks(report(stored()), folder, latest)
+
+    run_to_end(_start(rows.writeStream.foreachBatch(store), f"{folder}/checkpoint", None))
+    if report and ends and REPORTS.isEnabledFor(logging.INFO):
+        follow_ticks(report(stored()), folder)
+    return stored()
 
 
 def totals_stream(

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 import pytest
 from pyspark.sql import functions as F
 
+from streamtally.operators.counts import batch_counts
 from streamtally.plans import files, kafka, socket_jobs
+from streamtally.plans.common import socket_tokens
+from streamtally.sinks.reports import count_report
 from streamtally.sinks.text import read_batch_folders
+from streamtally.streaming.jobs import kept_counts
+from streamtally.streaming.sources import folder_stream
 
 JOBS = [
     (socket_jobs.batch_word_count, "socket_lines", "arrival"),
@@ -54,3 +60,29 @@ def test_reports_are_logged_in_tick_order(spark, small_dir, caplog):
     ticks = [int(m.split(":")[1].split(" ")[0]) for m in caplog.messages]
     assert ticks and ticks == sorted(set(ticks))
     assert all(",all:List(" in m and ",now:List(" in m for m in caplog.messages)
+
+
+def test_ticks_are_reported_while_the_job_runs(spark, small_dir, scratch, caplog):
+    """Over several micro-batches and a restart, each tick that is over is logged once, idle ones too."""
+    # Made-up lines: ticks 5, 10 and 25 s after nine have words; the job is up from nine on.
+    start = dt.datetime(2024, 3, 4, 9, tzinfo=dt.timezone.utc)
+    ticks = spark.range(1, 9).select((F.lit(int(start.timestamp()) * 1000) + F.col("id") * 5000).alias("batch_ms"))
+    logged = []
+
+    def count(lines):
+        logged.append(len(caplog.messages))
+        return batch_counts(socket_tokens(lines))
+
+    def run(ends=False):
+        lines = folder_stream(spark, f"{scratch}/in", rows, max_files_per_trigger=1)
+        kept_counts(lines, count, f"{scratch}/job", lambda counts: count_report(ticks, counts), ends)
+
+    with caplog.at_level(logging.INFO, "streamtally.reports"):
+        for drop in ([(1, "a"), (6, "b a")], [(7, "b"), (21, "c")], [(22, "c")]):
+            rows = spark.createDataFrame([(start + dt.timedelta(seconds=s), x) for s, x in drop], "arrival timestamp, line string")
+            rows.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+            if drop[0][0] != 1:
+                run()
+        run(ends=True)
+    assert logged == [0, 1, 4]
+    assert [m.partition("List")[2] for m in caplog.messages] == ["((a,1))", "((a,1), (b,2))", "()", "()", "((c,2))", "()", "()", "()"]
