@@ -12,17 +12,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.minhash import minhash_bins
-from streamtally.llm.text import slices
+from streamtally.llm.text import mix, slices
 from streamtally.storage import Staging
 
 BINS = 128
 BITS = 4
+_BIN_KEYS = mix(np.arange(BINS), 4)
+
+
 class Fingerprints:
-    """The low-order ``BITS`` bits of all bins of each text."""
+    """The low-order ``BITS`` bits of all bins of each text.
+
+    Each value is first mixed with its bin.  Otherwise the few values of a
+    short text, which fill all its bins, would leave it very few fingerprints.
+    """
 
     def __init__(self, column: pa.Array):
         bins, self.wordless = minhash_bins(column, BINS)
-        self.low = (bins & np.uint64((1 << BITS) - 1)).astype(np.uint8)
+        self.low = (mix(bins ^ _BIN_KEYS) & np.uint64((1 << BITS) - 1)).astype(np.uint8)
 
     def hex(self) -> list[str]:
         """Packed bits in hexadecimal; a text without words has an empty fingerprint."""

@@ -12,6 +12,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -238,3 +239,11 @@ def test_empty_tables_give_empty_results(docs, vocabulary):
         decontaminate.find_contamination(none, none, item="doc_id"),
     ):
         assert found.count() == 0
+
+
+def test_short_texts_are_only_alike_if_equal():
+    """Texts of one to five words have a single shingle; different ones must not share a fingerprint."""
+    short = fingerprints.Fingerprints(pa.array([f"word{i} and {i}" for i in range(400)] + ["word1 and 1"]))
+    near = fingerprints.likeness(short, short, slice(0, 400), slice(1, 401))
+    assert near[:399].max() < 0.3 and len(set(short.hex())) == 400
+    assert fingerprints.likeness(short, short, slice(1, 2), slice(400, 401))[0] == 1
