@@ -188,7 +188,8 @@ def candidate_records(archives: DataFrame, folder: str, block_bytes: int = BLOCK
 
     kinds = {"string": pa.string(), "long": pa.int64()}
     schema = pa.schema([(n, kinds[t]) for n, t in (f.split() for f in RECORDS.split(", "))])
-    return blocks.repartition("name", "start").mapInArrow(scan, RECORDS)
+    # The list of blocks is tiny, so without a number Spark would read them all in one task.
+    return blocks.repartition(max(1, blocks.count())).mapInArrow(scan, RECORDS)
 
 
 def read_archives(archives: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
