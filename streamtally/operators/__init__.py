@@ -5,9 +5,11 @@ stream, not only words.  Table forms take rows that carry a batch label and
 compute every tick in one plan.
 """
 
+from streamtally.operators.asof import join_latest
 from streamtally.operators.counts import assign_batches, batch_counts, batch_record_counts
 from streamtally.operators.folds import TickValues, fold_state, fold_state_keyed
 from streamtally.operators.ranges import join_intervals
+from streamtally.operators.sessions import key_sessions
 from streamtally.operators.tokenize import record_values, split_fields, split_words, unit_weights
 from streamtally.operators.totals import changed_keys, fill_forward, flagged_totals, running_totals, totals_as_of
 from streamtally.operators.windows import (
@@ -28,6 +30,8 @@ __all__ = [
     "fold_state",
     "fold_state_keyed",
     "join_intervals",
+    "join_latest",
+    "key_sessions",
     "record_values",
     "running_totals",
     "sliding_window_rows",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamtally.operators.tokenize import split_words
@@ -13,10 +14,12 @@ from streamtally.sources.tables import read_table
 from streamtally.storage import read_stored, shared_folder
 from streamtally.streaming.folds import fold_records
 from streamtally.streaming.jobs import EPOCH_COL
-from streamtally.streaming.replay import replay_ticks
+from streamtally.streaming.replay import replay, replay_ticks
+from streamtally.streaming.throttle import hold_repeats
 
 ALARM_LINES = "alarm_lines"
 RECEIPT_ORDER = ("arrival", "seq", "line_id")
+HOLD_S = 60
 COUNTED = "seen long, total long, last_line_id long"
 
 
@@ -54,3 +57,30 @@ g AS (SELECT ticks.t, word FROM ticks JOIN (SELECT word, min(t) AS f FROM d GROU
 SELECT g.t AS batch_ms, g.word, CASE WHEN c.t = g.t THEN c.seen ELSE 0 END::BIGINT AS seen, c.total::BIGINT AS total, c.last AS last_line_id
 FROM g ASOF JOIN c ON c.word = g.word AND g.t >= c.t
 """
+
+
+def alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, endpoint, arrival, line, held_back``: the alarms sent out, and how many repeats each held back.
+
+    An alarm is a text from one feed.  Its repeats within a minute of the line sent
+    last are held back.  The stored lines are replayed ten minutes at a time.
+    """
+    folder = shared_folder(spark, "alarm-notifications")
+    lines = read_table(spark, data_dir, ALARM_LINES).select("endpoint", "line", "arrival", "seq", "line_id")
+    ten_minutes = F.floor(F.unix_seconds("arrival") / 600)
+    replay(lines, ten_minutes, folder, lambda rows: hold_repeats(rows, ["endpoint", "line"], "arrival", ["seq", "line_id"], HOLD_S, folder))
+    sent = read_stored(spark, f"{folder}/sent", "endpoint string, line string, arrival timestamp, line_id long, held_back long")
+    return sent.groupBy("line_id", "endpoint", "arrival", "line").agg(F.sum("held_back").alias("held_back"))
+
+
+ALARM_NOTIFICATIONS_SQL = """
+WITH RECURSIVE s AS (
+  SELECT endpoint, line, min({'t': arrival, 's': seq, 'i': line_id}) AS x FROM alarm_lines GROUP BY ALL
+  UNION ALL
+  SELECT l.endpoint, l.line, min({'t': l.arrival, 's': l.seq, 'i': l.line_id}) FROM s
+  JOIN alarm_lines AS l ON l.endpoint = s.endpoint AND l.line = s.line AND l.arrival >= s.x.t + INTERVAL 60 SECOND GROUP BY ALL),
+sent AS (SELECT endpoint, line, x.t AS t, x.i AS i FROM s)
+SELECT sent.i AS line_id, sent.endpoint, sent.t AS arrival, sent.line, count(*) - 1 AS held_back
+FROM alarm_lines AS l ASOF JOIN sent ON l.endpoint = sent.endpoint AND l.line = sent.line AND l.arrival >= sent.t
+GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ their checkpoints for each part.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,8 @@ from streamtally.streaming.ticks import TickJob, Ticks
 
 SILENT_MS = 60_000
 FORGET_MS = 600_000
+MINUTE_MS = 60_000
+SURGES = "endpoint string, minute_ms long, lines long, before long"
 LIVES = "word string, first_batch_ms long, last_batch_ms long, total long, expired_ms long"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -114,3 +116,50 @@ SELECT word, min(t) AS first_batch_ms, max(t) AS last_batch_ms, sum(n)::BIGINT A
        CASE WHEN max(t) + 600000 <= (SELECT latest FROM latest) THEN max(t) + 600000 END AS expired_ms
 FROM l GROUP BY word, life
 """
+
+
+def find_surges(folder: str, minutes: int = 10, least: int = 10, factor: int = 3) -> TickJob:
+    """The tick job that saves surges under ``<folder>/surges``: minutes with more than ``factor`` times the usual lines.
+
+    Usual is a feed's mean of the ``minutes`` before.  The state is the feeds' counts of as many minutes, and
+    a row without a feed for the minute in which the stream began.
+    """
+    span = minutes * MINUTE_MS
+
+    def act(counts: DataFrame, ticks: Ticks, state: DataFrame | None) -> DataFrame:
+        if state is None:
+            state = counts.sparkSession.createDataFrame([(None, ticks.first, 0)], "endpoint string, batch_ms long, cnt long")
+        known = state.unionByName(counts).groupBy("endpoint", "batch_ms").agg(F.sum("cnt").alias("cnt"))
+        earlier = Window.partitionBy("endpoint").orderBy("batch_ms").rangeBetween(-span, -MINUTE_MS)
+        judged = known.withColumn("before", F.coalesce(F.sum("cnt").over(earlier), F.lit(0)))
+        began = state.where("endpoint is null").agg(F.min("batch_ms")).scalar()
+        surge = (F.col("cnt") >= least) & (F.col("cnt") * minutes > F.col("before") * factor) & (F.col("batch_ms") >= began + span)
+        found = judged.where(surge & (F.col("batch_ms") >= ticks.first)).orderBy("batch_ms", "endpoint")
+        write_epoch(found.select("endpoint", F.col("batch_ms").alias("minute_ms"), F.col("cnt").alias("lines"), "before"), f"{folder}/surges", ticks.epoch)
+        return known.where(F.col("endpoint").isNull() | (F.col("batch_ms") > ticks.last - span))
+
+    return act
+
+
+def feed_counts(lines: DataFrame) -> DataFrame:
+    """``endpoint, batch_ms, cnt`` of lines that carry their tick."""
+    return lines.where("endpoint is not null").groupBy("endpoint", "batch_ms").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def feed_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``endpoint, minute_ms, lines, before``: minutes in which a feed sent far more than in the ten minutes before.
+
+    Each minute is judged once, when it is over.  The first ten minutes of the stream are never surges.
+    """
+    folder = shared_folder(spark, "feed-surges")
+    lines = socket_lines(spark, data_dir).select("endpoint", "arrival")
+    replay_ticks(lines, "arrival", MINUTE_MS, feed_counts, find_surges(folder), folder)
+    return read_stored(spark, f"{folder}/surges", f"{SURGES}, {EPOCH_COL} int").drop(EPOCH_COL)
+
+
+FEED_SURGES_SQL = """
+WITH c AS (SELECT endpoint, ((epoch_us(arrival) // 1000) // 60000 + 1) * 60000 AS m, count(*) AS n FROM socket_lines GROUP BY ALL),
+b AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY endpoint ORDER BY m RANGE BETWEEN 600000 PRECEDING AND 60000 PRECEDING), 0) AS before FROM c)
+SELECT endpoint, m AS minute_ms, n AS lines, before::BIGINT AS before FROM b
+WHERE n >= 10 AND n * 10 > 3 * before AND m >= (SELECT min(m) FROM c) + 600000
+"""
