@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm.text import ngram_hashes, ragged, slices, utf8, word_hashes
+from streamtally.storage import Staging
 
 TILE_WORDS = 5
 COVERAGE = 0.5
@@ -112,19 +113,21 @@ class TestBlock:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Documents that hold at least ``coverage`` of a benchmark item's words in runs of five or more.
 
     Returns ``key, item_id, coverage`` for each such pair.  Case and
     punctuation are ignored.  The benchmark is sent to the tasks in blocks of
-    at most 16 MB of text, each compared with all documents in one pass, so
-    documents are never shuffled.  Null texts and items of fewer than five
+    about ``block_bytes`` of text, each compared with all documents in one pass, so
+    documents are never shuffled.  With several blocks, the matches of each are
+    stored before the next one is read, and only one is in memory.  Null texts and items of fewer than five
     words match nothing.
     """
     items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).alias("item"), F.col(item_text).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size * 2 // BLOCK_BYTES) if size > BLOCK_BYTES else 1
+    blocks = -(-size * 2 // block_bytes) if size > block_bytes else 1
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = f"key {dict(rows.dtypes)['key']}, item {dict(items.dtypes)['item']}, coverage double"
     item_type = items.select("item").limit(0).toArrow().schema.field("item").type
@@ -141,10 +144,12 @@ def find_contamination(
 
         return rows.mapInArrow(run, schema)
 
-    found = None
+    stage, found = Staging(docs.sparkSession, "contamination"), None
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         part = search(TestBlock.build([r["item"] for r in own], [r["text"] for r in own]))
+        if blocks > 1:
+            part = stage.save(part, f"block-{block}")
         found = part if found is None else found.unionByName(part)
     return found.withColumnsRenamed({"key": key, "item": item})
 

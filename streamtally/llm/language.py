@@ -23,13 +23,14 @@ _FOLD = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)]
 
 @dataclass
 class LanguageFilter:
-    """Bit L of ``words[j]`` is bit j of language L's Bloom filter.
+    """Bit L of ``words[0][j]`` is bit j of language L's Bloom filter.
 
-    One lookup of an n-gram gives the set of all languages that use it.
+    One lookup of an n-gram gives the set of all languages that use it.  Every 64
+    languages have an array of their own.
     """
 
     languages: list[str]
-    words: np.ndarray
+    words: list[np.ndarray]
     false_rates: np.ndarray
 
 
@@ -55,15 +56,15 @@ def learn_languages(
 ) -> LanguageFilter:
     """Learn which n-grams each language uses from labelled texts.
 
-    About ``sample_docs`` texts of each language are read, chosen by a hash of
-    the text.  A language uses an n-gram that makes up ``min_rate`` of its
+    About ``sample_docs`` different texts of each language are read, chosen by a hash
+    of the text; copies count once.  A language uses an n-gram that makes up ``min_rate`` of its
     n-grams or more, and at least ``min_share`` of the rate in the language
     where it is most frequent.  So at most ``1 / min_rate`` n-grams of each
     language reach the driver.  Null labels are ignored.
     """
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    chosen = labelled.join(F.broadcast(sizes), "lang").where(F.expr(f"pmod(xxhash64(text), n) < {int(sample_docs)}"))
+    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"))
+    sizes = labelled.select("lang", "hash").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    chosen = labelled.join(F.broadcast(sizes), "lang").where(F.expr(f"pmod(hash, n) < {int(sample_docs)}")).dropDuplicates(["lang", "hash"])
 
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
         grams, offsets = _grams(part.column("text"))
@@ -89,18 +90,19 @@ def _places(grams: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def _fill(languages: list[str], grams: list[np.ndarray]) -> LanguageFilter:
-    if len(languages) > 64:
-        raise ValueError("at most 64 languages fit one filter")
     most = max([1024, *map(len, grams)])
     size = min(1 << 20, 1 << int(np.ceil(np.log2(8 * most))))
-    width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * t().itemsize)
-    words, rates = np.zeros(size, width), []
-    for k, own in enumerate(grams):
-        bits = np.zeros(size, bool)
-        for at in _places(own, size):
-            bits[at] = True
-        words |= bits.astype(width) << width(k)
-        rates.append(bits.mean() ** HASHES)
+    words, rates = [], []
+    for first in range(0, max(1, len(languages)), 64):
+        group = grams[first : first + 64]
+        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(group) <= 8 * t().itemsize)
+        words.append(np.zeros(size, width))
+        for k, own in enumerate(group):
+            bits = np.zeros(size, bool)
+            for at in _places(own, size):
+                bits[at] = True
+            words[-1] |= bits.astype(width) << width(k)
+            rates.append(bits.mean() ** HASHES)
     return LanguageFilter(languages, words, np.array(rates))
 
 
@@ -118,13 +120,13 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, keep: list[str],
     def predict(part: pa.RecordBatch) -> pa.RecordBatch:
         column = part.column("_text")
         grams, offsets = _grams(column)
-        hits = None
-        for at in _places(grams, len(model.words)):
-            hits = model.words[at] if hits is None else hits & model.words[at]
+        places = _places(grams, len(model.words[0]))
+        hits = [np.bitwise_and.reduce([words[at] for at in places]) for words in model.words]
         total = np.maximum(_per_text(np.ones(len(grams), np.int8), offsets), 1)
         votes = np.full((len(part), max(1, len(model.languages))), -1.0)
         for k, rate in enumerate(model.false_rates):
-            found = _per_text((hits >> hits.dtype.type(k)) & hits.dtype.type(1), offsets)
+            own = hits[k // 64]
+            found = _per_text((own >> own.dtype.type(k % 64)) & own.dtype.type(1), offsets)
             votes[:, k] = (found - total * rate) / (total * (1 - rate))
         best = votes.argmax(axis=1)
         lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)

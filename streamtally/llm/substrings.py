@@ -108,8 +108,10 @@ def _pages(docs: DataFrame) -> DataFrame:
 
 def _per_group(anchors: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """Slices of sorted ``anchors`` that share their first ``bits`` bits."""
+    if not len(anchors):
+        return
     groups = (anchors >> np.uint64(64 - bits)).astype(np.int64)
-    cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])) if len(groups) else []
+    cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
     for a, b in zip(cuts, [*cuts[1:], len(groups)], strict=True):
         yield int(groups[a]), slice(int(a), int(b))
 

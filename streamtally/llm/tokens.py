@@ -41,16 +41,30 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def uncut(cuts: np.ndarray, data: np.ndarray, offsets: np.ndarray, strings: list[bytes]) -> np.ndarray:
+    """``cuts`` without those that would part one of ``strings`` within a text."""
+    raw, inside = data.tobytes(), []
+    for string in strings:
+        at = raw.find(string)
+        while at >= 0:
+            end = at + len(string)
+            if np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, end, "left"):
+                inside.append(np.arange(at + 1, end))
+            at = raw.find(string, at + 1)
+    return np.setdiff1d(cuts, np.concatenate(inside)) if inside else cuts
+
+
 class Encoder:
-    """Encodes texts with a ``tokenizers`` vocabulary; strings of special tokens are ordinary text.
+    """Encodes texts with a ``tokenizers`` vocabulary, as one call for each whole text would.
 
-    Each distinct chunk of text is encoded once and remembered.
+    So the string of a special token in a text gets that token's id.  Each
+    distinct chunk of text is encoded once and remembered.
     """
 
     def __init__(self, vocabulary: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end_id = end_id
         self._forget()
 
@@ -71,7 +85,7 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by the end id, and where each text's ids start."""
         data, offsets = utf8(column)
-        cuts = chunk_starts(data, offsets)
+        cuts = uncut(chunk_starts(data, offsets), data, offsets, self.added)
         parts = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
         ).dictionary_encode()

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from streamtally.llm import decontaminate, fingerprints, jaccard_join, language, packing, paragraphs, sharding, substrings, token_store, warc
 from streamtally.llm.bwt import merged_repeats
 from streamtally.llm.perfect_hash import PerfectHash
-from streamtally.llm.tokens import read_vocabulary
+from streamtally.llm.tokens import Encoder, read_vocabulary
 from streamtally.storage import Staging
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string"
@@ -49,9 +49,7 @@ def vocabulary():
 
 
 def encode(vocabulary: str, text: str | None, end: int) -> list[int]:
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*Tokenizer.from_str(vocabulary).encode(text or "", add_special_tokens=False).ids, end]
 
 
 def crc(ids) -> int:
@@ -71,6 +69,15 @@ def test_store_returns_the_tokens_of_each_document(spark, docs, texts, vocabular
     assert [s.get(3).tolist() for s in shards if s.get(3) is not None] == [encode(vocabulary, texts[3], 1)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_strings_of_special_tokens_are_encoded_as_in_a_plain_call(name):
+    """Made-up texts with such strings at every kind of edge; the last two only make one together."""
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    texts = ["a  <|endoftext|>  b", "<|endoftext|>", "word<|endoftext|>1<|endoftext|><|startoftext|>x", "<|endof text|> <|ENDOFTEXT|>", None, "é <|endo", "ftext|> z"]
+    ids, starts = Encoder(vocabulary, 7).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:], strict=False)] == [encode(vocabulary, t, 7) for t in texts]
+
+
 def test_perfect_hash_is_minimal_and_rejects_other_keys():
     keys = np.arange(-5000, 5000) * 7
     table = PerfectHash.build(keys)
@@ -160,6 +167,11 @@ def test_repeats_match_brute_force(docs, texts):
         assert (r.n_bytes, r.n_removed, r.kept_sha256) == (len(b), gone.sum(), hashlib.sha256(kept).hexdigest())
 
 
+def test_short_texts_alone_have_no_repeats(spark):
+    rows = spark.createDataFrame([(1, "short"), (2, "short"), (3, None), (4, "")], "doc_id long, text string")
+    assert {(r.doc_id, r.n_bytes, r.n_removed) for r in substrings.remove_repeats(rows).collect()} == {(1, 5, 0), (2, 5, 0), (3, 0, 0), (4, 0, 0)}
+
+
 def test_repeated_paragraphs_are_found_once(docs):
     found = {(r.doc_id, r.paragraph, r.kept_doc_id, r.kept_paragraph) for r in paragraphs.repeated_paragraphs(docs).collect()}
     assert found == {(1, 0, 0, 0), (2, 0, 0, 0), (10, 1, 3, 1)}
@@ -197,6 +209,15 @@ def test_rearranged_benchmark_item_is_found(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found} == {(3, 1), (3, 2), (10, 1), (10, 2)}
 
 
+def test_a_large_benchmark_is_searched_block_by_block(spark, docs):
+    """Blocks change no result, also if all items have the same text."""
+    rows = [(i, words(3, 60)) for i in range(20)] + [(20, words(2, 80)), (21, words(98, 50))]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    found = [{tuple(r) for r in decontaminate.find_contamination(docs, items, block_bytes=b).collect()} for b in (2000, 1 << 24)]
+    wanted = {(d, i) for d in (3, 10) for i in range(20)} | {(3, 20)}
+    assert found[0] == found[1] and {(d, i) for d, i, _ in found[0]} == wanted
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_archives_survive_records_within_pages(spark, compress):
     inner = "\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
@@ -220,6 +241,19 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     assert sum(r.lang == r.lang_pred for r in found) > 0.98 * len(found)
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    """150 made-up languages with letters of their own; a text with many copies doesn't crowd out the others."""
+    def text(k: int, seed: int) -> str:
+        letters = [chr(0x4E00 + 20 * k + i) for i in range(20)]
+        return " ".join("".join(w) for w in np.random.default_rng(seed).choice(letters, (40, 3)))
+
+    rows = [(f"l{k}", text(k, s)) for k in range(150) for s in range(3)] + [("l0", text(500, 0))] * 300
+    model = language.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    asked = spark.createDataFrame([(f"l{k}", text(k, 9)) for k in range(150)], "lang string, text string")
+    found = language.identify_languages(asked, model, ["lang"]).collect()
+    assert len(model.languages) == 150 and all(r.lang == r.lang_pred for r in found)
+
+
 def test_texts_without_letters_have_no_language(docs):
     found = language.identify_languages(docs, language.learn_languages(docs), ["doc_id"]).collect()
     assert {r.doc_id for r in found if r.lang_pred == "und"} == {4, 5, 6}
