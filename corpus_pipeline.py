@@ -3,7 +3,9 @@
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, data_dir)``
 and returns a DataFrame; the next one gets it after it was written and read
 again.  ``docs`` has the columns ``doc_id, text, lang, source, n_chars``, and
-all stages but the last return these.
+all stages but the last return these.  Other columns are ignored, and an empty
+table gives an empty one.  Ids should be filled and unique.  Rows without an id are
+dropped by the first stage, and of several rows with one id, the second keeps one.
 """
 
 from __future__ import annotations
@@ -25,33 +27,45 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Label documents with the language of their text; those without a language or an id go."""
+    """Label documents with the language of their text; those without a language or an id go.
+
+    That includes null and empty texts and those without a letter.  Languages are
+    learned from the labelled documents; without any label, no document has a language.
+    """
     docs = docs.where(F.col("doc_id").isNotNull()).select(*COLUMNS)
     found = identify_languages(docs, learn_languages(docs), COLUMNS)
     return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of similar texts: the one with the smallest id."""
+    """Keep one document of each class of similar texts: the one with the smallest id.
+
+    Of rows with the same id, the one with the smallest text stays.  Null and empty
+    texts are one class.
+    """
     kept = similar_documents(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    rows = docs.select("doc_id", F.struct("text", "lang", "source", "n_chars").alias("row")).join(kept, "doc_id")
+    return rows.groupBy("doc_id").agg(F.min("row").alias("row")).select("doc_id", "row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; documents of which nothing is left go."""
+    """Cut passages that a document with a smaller id holds; documents of which nothing is left go.
+
+    Null and empty texts have nothing left either.
+    """
     left = remove_repeats(docs, with_text=True).where("n_removed < n_bytes").select("doc_id", F.col("kept").alias("text"))
     rest = docs.select("doc_id", "lang", "source").dropDuplicates(["doc_id"])
     return left.join(rest, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of a benchmark item."""
+    """Drop documents that hold half or more of a benchmark item; null texts and repeated rows stay."""
     found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return docs.select(*COLUMNS).join(found.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of at most 1024."""
+    """Pack the documents' tokens into sequences of at most 1024; a null or empty text is its end token alone."""
     return pack_documents(docs, read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
