@@ -19,8 +19,8 @@ SHARED = words(51, 60)
 TEXTS = [
     (1, words(1, 200)),
     (2, words(1, 200) + " more"),
-    (3, words(2, 90) + " " + SHARED),
-    (4, words(3, 90) + " " + SHARED),
+    (3, words(2, 90) + " x " + SHARED),
+    (4, words(3, 90) + " y " + SHARED),
     (5, words(4, 90) + " " + ITEM + " " + words(5, 30)),
     (6, None),
     (7, ""),
@@ -67,7 +67,7 @@ def test_repeated_passages_are_cut_from_later_documents(spark, docs, data_dir):
     found = corpus_pipeline.cut_repeated_passages(spark, docs.where("doc_id in (1, 3, 4, 6, 7, 10)"), data_dir)
     assert ids(found) == [1, 3, 4, 10]
     left = {r.doc_id: r for r in found.collect()}
-    assert left[3].text == TEXTS[2][1] and left[4].text.strip() == words(3, 90) and left[4].n_chars == len(left[4].text)
+    assert left[3].text == TEXTS[2][1] and left[4].text == words(3, 90) + " y" and left[4].n_chars == len(left[4].text)
 
 
 def test_documents_with_benchmark_items_go(spark, docs, data_dir):
