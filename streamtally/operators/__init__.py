@@ -11,7 +11,7 @@ from streamtally.operators.folds import TickValues, fold_state, fold_state_keyed
 from streamtally.operators.ranges import join_intervals
 from streamtally.operators.sessions import key_sessions
 from streamtally.operators.tokenize import record_values, split_fields, split_words, unit_weights
-from streamtally.operators.totals import changed_keys, fill_forward, flagged_totals, running_totals, totals_as_of
+from streamtally.operators.totals import changed_keys, fill_forward, flagged_totals, running_totals, total_spans, totals_as_of
 from streamtally.operators.windows import (
     sliding_window_rows,
     window_ends,
@@ -37,6 +37,7 @@ __all__ = [
     "sliding_window_rows",
     "split_fields",
     "split_words",
+    "total_spans",
     "totals_as_of",
     "unit_weights",
     "window_ends",

@@ -117,3 +117,33 @@ def test_fold_is_called_once_per_key_and_tick(spark, scratch):
     got = {((r.batch_ms - zero) // 1000, r.word): (r.calls, r.total) for r in spark.read.parquet(f"{scratch}/out").collect()}
     hot = {(5, "hot"): (1, 1), **{(t, "hot"): (t // 5, 50_002) for t in (10, 15, 20, 25)}}
     assert got == {**hot, (10, "cold"): (1, 1), (15, "cold"): (2, 1), (25, "cold"): (1, 1)}
+
+
+def test_forms_that_differ_are_laid_side_by_side(spark):
+    """Each form may lack a word, a tick in between or the last ticks; spans may be cut in different places."""
+    schema = "word string, total long, from_ms long, until_ms long"
+    stream = spark.createDataFrame([("a", 1, 5, 10), ("a", 2, 15, 20), ("b", 7, 5, 5), ("b", 8, 15, 15), ("c", 3, 10, 15)], schema)
+    table = spark.createDataFrame([("a", 1, 5, 15), ("a", 2, 20, 20), ("b", 7, 5, 10), ("d", 4, 20, 20)], schema)
+    got = [tuple(r) for r in agreement.side_by_side(stream, table, 5).collect()]
+    assert sorted(got, key=lambda r: (r[1], r[0])) == [
+        (5, "a", 1, 1), (10, "a", 1, 1), (15, "a", 2, 1), (20, "a", 2, 2),
+        (5, "b", 7, 7), (10, "b", None, 7), (15, "b", 8, None),
+        (10, "c", 3, None), (15, "c", 3, None),
+        (20, "d", None, 4),
+    ]
+
+
+@pytest.mark.parametrize("query", [agreement.stream_matches_table, agreement.stream_windows_match_table], ids=lambda q: q.__name__)
+def test_no_shuffle_or_stored_table_has_a_row_for_each_tick(spark, scratch, monkeypatch, query):
+    """A word that comes once is one row in the stream's table and before the last step, however many ticks follow."""
+    _lines(spark, [(1, "a", "once"), (3000, "a", "last")]).withColumn("line_id", F.lit(1)).write.parquet(f"{scratch}/socket_lines.parquet")
+    given = []
+    beside = agreement.side_by_side
+
+    def watched(stream, table, step_ms):
+        given.extend((stream.count(), table.count()))
+        return beside(stream, table, step_ms)
+
+    monkeypatch.setattr(agreement, "side_by_side", watched)
+    assert query(spark, scratch).where("stream_total = table_total").count() > 300
+    assert max(given) < 10
