@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
+import re
+import time
 
 import pytest
 from oracle import assert_same_rows, duck
@@ -13,6 +16,7 @@ from streamtally.operators.tokenize import split_words
 from streamtally.plans import agreement, alarms, watches
 from streamtally.storage import read_stored
 from streamtally.streaming.folds import fold_records
+from streamtally.streaming.jobs import write_epoch
 from streamtally.streaming.keyed import ROCKSDB, silence_alerts
 from streamtally.streaming.replay import replay, replay_ticks
 
@@ -147,3 +151,27 @@ def test_no_shuffle_or_stored_table_has_a_row_for_each_tick(spark, scratch, monk
     monkeypatch.setattr(agreement, "side_by_side", watched)
     assert query(spark, scratch).where("stream_total = table_total").count() > 300
     assert max(given) < 10
+
+
+def test_replay_leaves_only_what_the_job_put_out(spark, scratch):
+    """Neither the lines nor the working tables stay on disk once the last part is done."""
+    rows = [(1, "a", "x y"), (400, "a", "y"), (900, "a", "x"), (1300, "b", "z")]
+    act = agreement.keep_totals(f"{scratch}/totals")
+    replay_ticks(_lines(spark, rows), "arrival", 5000, watches.word_counts, act, scratch, F.floor(F.unix_seconds("arrival") / 300))
+    assert {p.parts[-3] for p in pathlib.Path(scratch).rglob("*.parquet")} == {"totals"}
+    latest = spark.read.parquet(f"{scratch}/totals").groupBy("word").agg(F.max("total")).collect()
+    assert {tuple(r) for r in latest} == {("x", 2), ("y", 2), ("z", 1)}
+
+
+def test_shuffles_of_a_stored_micro_batch_are_removed(spark, scratch):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return set(re.findall(r"shuffle_\d+", blocks.getAllBlocks().mkString(" ")))
+
+    before = shuffles()
+    write_epoch(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), scratch, 0)
+    ends = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < ends:
+        time.sleep(0.1)
+    assert not shuffles() - before
