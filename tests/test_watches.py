@@ -175,3 +175,15 @@ def test_shuffles_of_a_stored_micro_batch_are_removed(spark, scratch):
     while shuffles() - before and time.monotonic() < ends:
         time.sleep(0.1)
     assert not shuffles() - before
+
+
+def test_window_totals_are_streamed_hour_by_hour(spark, scratch, monkeypatch):
+    """No micro-batch shuffles more than an hour of lines, and the windows across a full hour are whole."""
+    rows = [(1, "a", "x"), (3595, "a", "x y"), (3612, "a", "y"), (7195, "a", "x"), (7203, "a", "x"), (7300, "a", "z")]
+    _lines(spark, rows).withColumn("line_id", F.lit(1)).write.parquet(f"{scratch}/socket_lines.parquet")
+    given = []
+    beside = agreement.side_by_side
+    monkeypatch.setattr(agreement, "side_by_side", lambda stream, *rest: given.append(stream) or beside(stream, *rest))
+    got = agreement.stream_windows_match_table(spark, scratch)
+    assert got.where("word = 'z'").count() == 2 and got.where("not stream_total <=> table_total").isEmpty()
+    assert len({re.search(r"epoch=\d+", f)[0] for f in given[0].inputFiles()}) > 2
