@@ -395,12 +395,13 @@ GROUP BY r.run_id, r.first_b
 
 
 def _job_totals(
-    spark: SparkSession, data_dir: str, job: str, folder: str | None, totals: Callable[[DataFrame, DataFrame], DataFrame], keys: tuple[str, ...] = ()
+    spark: SparkSession, data_dir: str, job: str, folder: str | None, totals: Callable[..., DataFrame], keys: tuple[str, ...] = ()
 ) -> DataFrame:
     """``batch_ms, word, total`` of the records that a job has read, counted by a checkpointed stream.
 
     ``totals`` makes them from the counts by batch, ``keys`` and word, and the
-    ticks that fired.  Each tick's totals are saved as text and reported.
+    ticks that fired; ``by_tick`` is as in :func:`running_totals`.  Each tick's
+    totals are saved as text and reported.
     """
     place = folder or shared_folder(spark, job)
     ticks = run_ticks(runs_of(spark, data_dir, job), KAFKA_BATCH_MS).select("batch_ms")
@@ -413,9 +414,10 @@ def _job_totals(
         return count_report(ticks, totals(counts, ticks), value_col="total")
 
     records = table_stream(spark, data_dir, KAFKA_RECORDS).select("topic", "timestamp", "value")
-    found = totals(kept_counts(records, count, place, report, ends=folder is None), ticks)
-    write_batch_folders(batch_folder_lines(found, value_col="total"), output_prefix(spark, data_dir, job, place))
-    return found
+    counts = kept_counts(records, count, place, report, ends=folder is None)
+    lines = batch_folder_lines(totals(counts, ticks, by_tick=True), value_col="total")
+    write_batch_folders(lines, output_prefix(spark, data_dir, job, place), by_batch=True)
+    return totals(counts, ticks)
 
 
 def kafka_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -426,8 +428,9 @@ def kafka_word_count(spark: SparkSession, data_dir: str, folder: str | None = No
     ``(word,total)`` lines of each tick are in ``folder``, by default a new one.
     """
 
-    def totals(counts: DataFrame, ticks: DataFrame) -> DataFrame:
-        found = running_totals(counts, KAFKA_BATCH_MS, F.col("last_batch_ms"), keys=("run_id", "last_batch_ms", "word"))
+    def totals(counts: DataFrame, ticks: DataFrame, by_tick: bool = False) -> DataFrame:
+        keys = ("run_id", "last_batch_ms", "word")
+        found = running_totals(counts, KAFKA_BATCH_MS, F.col("last_batch_ms"), keys=keys, by_tick=by_tick)
         return found.select("batch_ms", "word", "total")
 
     return _job_totals(spark, data_dir, RUNNING_JOB, folder, totals, keys=("run_id", "last_batch_ms"))
@@ -471,8 +474,8 @@ def kafka_topics_running_count(spark: SparkSession, data_dir: str, folder: str |
     ``folder`` is used as in :func:`kafka_word_count`.
     """
 
-    def totals(counts: DataFrame, ticks: DataFrame) -> DataFrame:
-        return running_totals(counts, KAFKA_BATCH_MS, ticks.agg(F.max("batch_ms")).scalar(), ticks=ticks)
+    def totals(counts: DataFrame, ticks: DataFrame, by_tick: bool = False) -> DataFrame:
+        return running_totals(counts, KAFKA_BATCH_MS, ticks.agg(F.max("batch_ms")).scalar(), ticks=ticks, by_tick=by_tick)
 
     return _job_totals(spark, data_dir, MULTI_JOB, folder, totals)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators.counts import batch_counts
-from streamtally.operators.totals import changed_keys, flagged_totals, running_totals
+from streamtally.operators.totals import GROUP_TICKS, changed_keys, flagged_totals, grouped_by_ticks, running_totals, total_spans
 from streamtally.operators.windows import window_running_totals, window_sums
 from streamtally.plans.common import labelled_tokens, socket_delta
 from streamtally.sinks.reports import count_report
@@ -70,3 +70,13 @@ def test_messages_are_totalled_every_ten_seconds(lines):
     got = rows(running_totals(delta, 10_000, F.lit(1521168020000)), "batch_ms", "word", "total")
     want = sorted([(f"test_{i}", 2 if i < 5 else 1) for i in range(1, 8)] + [("asd", 1), ("ok", 1)])
     assert got == [(t, w, n) for t in (1521168010000, 1521168020000) for w, n in want]
+
+
+def test_rows_by_tick_are_made_behind_the_last_shuffle(spark):
+    """Brought together by ticks, totals are the same, and the shuffle has a row per key and group of ticks, not per tick."""
+    delta = spark.createDataFrame([(7000, "a", 2), (7000, "b", 1), (52_000, "a", 3), (5_002_000, "c", 1)], "batch_ms long, word string, cnt long")
+    end = F.lit(5_002_000).cast("bigint")
+    want = running_totals(delta, 5000, end, flag=True)
+    got = running_totals(delta, 5000, end, flag=True, by_tick=True)
+    assert got.count() == want.count() == 2001 and got.exceptAll(want).isEmpty()
+    assert grouped_by_ticks(total_spans(delta, 5000, end), 5000).count() < 2001 / GROUP_TICKS + 5
