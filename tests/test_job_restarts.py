@@ -86,3 +86,13 @@ def test_ticks_are_reported_while_the_job_runs(spark, small_dir, scratch, caplog
         run(ends=True)
     assert logged == [0, 1, 4]
     assert [m.partition("List")[2] for m in caplog.messages] == ["((a,1))", "((a,1), (b,2))", "()", "()", "((c,2))", "()", "()", "()"]
+
+
+@pytest.mark.parametrize("job", [kafka.kafka_word_count, kafka.kafka_topics_running_count], ids=lambda j: j.__name__)
+def test_saved_lines_are_made_behind_the_last_shuffle(spark, small_dir, scratch, monkeypatch, job):
+    """Ticks are brought together first, and only then repeated for every word."""
+    plans = []
+    monkeypatch.setattr(kafka, "write_batch_folders", lambda lines, *_, **__: plans.append(lines._jdf.queryExecution().optimizedPlan().toString()))
+    job(spark, small_dir, f"{scratch}/job")
+    above, found, _ = plans[0].partition("Rebalance")
+    assert found and "Generate explode(sequence(" in above
