@@ -401,7 +401,7 @@ def _job_totals(
 
     ``totals`` makes them from the counts by batch, ``keys`` and word, and the
     ticks that fired; ``by_tick`` is as in :func:`running_totals`.  Each tick's
-    totals are saved as text and reported.
+    totals are saved as gzipped text, since they repeat every word, and reported.
     """
     place = folder or shared_folder(spark, job)
     ticks = run_ticks(runs_of(spark, data_dir, job), KAFKA_BATCH_MS).select("batch_ms")
@@ -416,7 +416,7 @@ def _job_totals(
     records = table_stream(spark, data_dir, KAFKA_RECORDS).select("topic", "timestamp", "value")
     counts = kept_counts(records, count, place, report, ends=folder is None)
     lines = batch_folder_lines(totals(counts, ticks, by_tick=True), value_col="total")
-    write_batch_folders(lines, output_prefix(spark, data_dir, job, place), by_batch=True)
+    write_batch_folders(lines, output_prefix(spark, data_dir, job, place), by_batch=True, packed=True)
     return totals(counts, ticks)
 
 

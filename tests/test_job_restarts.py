@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,15 @@ def test_totals_are_saved_at_each_tick(spark, small_dir, scratch):
     assert _digest(saved) == _digest(want)
 
 
+def test_saved_totals_take_less_than_their_text(spark, small_dir, scratch):
+    """Every tick repeats all words, so the saved lines are packed."""
+    kafka.kafka_word_count(spark, small_dir, f"{scratch}/job")
+    lines = read_batch_folders(spark, f"{scratch}/job/out/kafka_running/")
+    text = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0]
+    saved = sum(p.stat().st_size for p in Path(f"{scratch}/job/out").rglob("part-*"))
+    assert 0 < saved < text / 2
+
+
 def test_reports_are_logged_in_tick_order(spark, small_dir, caplog):
     with caplog.at_level(logging.INFO, "streamtally.reports"):
         socket_jobs.changed_word_count(spark, small_dir)
