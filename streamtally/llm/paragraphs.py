@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.graph import components
@@ -76,18 +76,27 @@ def _matching(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     return rows.alias("a").join(wanted.alias("b"), same, "left_semi")
 
 
-def _classes(units: DataFrame, similarity: float, recall: float, stage: Staging) -> DataFrame:
-    """Every unit of text with the first one of its class: ``id, key, place, start, bytes, kept``.
+def _cut_out(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id, text`` of the ``wanted`` stretches of lines: ``id, key, place, start, bytes``."""
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("key", "place")]
+    stretch = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("bytes").cast("int"))
+    found = lines.alias("a").join(wanted.alias("b"), same).select("id", stretch.cast("string").alias("text"))
+    # Keys may repeat, and then another line can have the same place.
+    return found.where(F.xxhash64("text") == F.col("id"))
 
-    ``units`` has ``key, place, start, long, text``.  Equal units are of one
-    class, and so are similar ones that are ``long``.
+
+def _classes(units: DataFrame, lines: DataFrame, similarity: float, recall: float, stage: Staging) -> DataFrame:
+    """Every unit of text with the first one of its class: ``id, key, place, start, long, bytes, kept``.
+
+    ``units`` has ``key, place, start, long, text``, and ``lines`` the whole
+    lines that they are from.  Equal units are of one class, and so are similar
+    ones that are ``long``.
     """
     units = units.withColumn("id", F.xxhash64("text"))
     places = stage.save(units.select("id", "key", "place", "start", "long", F.octet_length("text").cast("long").alias("bytes")), "places")
     place = F.struct("key", "place", "start")
     firsts = places.groupBy("id").agg(F.min(place).alias("first"), F.min(F.when(F.col("long"), place)).alias("long_first"), F.first("bytes").alias("bytes"))
     firsts = stage.save(firsts.select("id", "first.*", "long_first", "bytes"), "firsts")
-    places = places.drop("long")
     bands = bands_needed(similarity, recall)
     needed = ("lines", "places", "firsts")
 
@@ -106,15 +115,15 @@ def _classes(units: DataFrame, similarity: float, recall: float, stage: Staging)
     marks = units.where("long").select("id", "text").mapInArrow(band, ", ".join(f"{c} long" for c in ("id", *names)))
     marks = stage.save(marks.groupBy("id").agg(*(F.first(c).alias(c) for c in names)), "bands")
     marks = marks.select("id", F.explode(F.array(*names)).alias("band"))
-    shared = marks.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    edges = marks.join(stage.save(shared, "shared"), "band").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    # One shuffle of ids and bands; Spark keeps the ids of a frequent band on disk if need be.
+    first = F.min("id").over(Window.partitionBy("band"))
+    edges = marks.select(F.col("id").alias("a"), first.alias("b")).where("a != b").distinct()
     edges = stage.save(edges, "edges")
     stage.keep(*needed, "edges")
     groups = stage.save(components(edges, stage, "candidates").join(firsts.select("id", "bytes"), "id"), "groups")
     stage.keep(*needed, "groups")
-    wanted = firsts.join(groups.select("id"), "id").select("id", "long_first.*")
-    texts = _matching(units.where("long"), wanted, "id", "key", "place", "start").select("id", "text")
-    links, _ = link_similar(texts, groups, similarity, stage)
+    wanted = firsts.join(groups.select("id"), "id").select("id", "long_first.*", "bytes")
+    links, _ = link_similar(_cut_out(lines, wanted), groups, similarity, stage)
     named = firsts.join(components(links, stage, "classes"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = named.groupBy("component").agg(F.min(F.struct("key", "place", "start")).alias("kept"))
     named = stage.save(named.join(kept, "component").select("id", "kept"), "kept")
@@ -129,10 +138,16 @@ def _removed(classes: DataFrame, key: str) -> DataFrame:
     return found.select(*(F.col(a).alias(b) for a, b in names.items()), *(F.col(f"kept.{a}").alias(b) for a, b in kept.items()))
 
 
-def _lines(docs: DataFrame, least_words: int, key: str, text: str) -> DataFrame:
-    lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "text")).where(F.col("text").rlike(r"\S"))
-    long = F.size(F.split(F.trim("text"), r"\s+")) >= least_words
-    return lines.select("key", "place", F.lit(0).cast("long").alias("start"), long.alias("long"), "text")
+def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``key, place, text``: the lines of all texts, numbered from 0, without the empty ones."""
+    return docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "text")).where("text != ''")
+
+
+def _whole(lines: DataFrame, least_words: int) -> DataFrame:
+    """The lines that are not blank, as units of text."""
+    # A line is cut up only as far as its length in words has to be known.
+    long = F.size(F.split(F.trim("text"), r"\s+", least_words)) >= least_words
+    return lines.where(F.col("text").rlike(r"\S")).select("key", "place", F.lit(0).cast("long").alias("start"), long.alias("long"), "text")
 
 
 def repeated_paragraphs(
@@ -149,7 +164,8 @@ def repeated_paragraphs(
     Null texts have no paragraphs.
     """
     stage = Staging(docs.sparkSession, "paragraphs")
-    return _removed(_classes(_lines(docs, least_words, key, text), similarity, recall, stage), key)
+    lines = _lines(docs, key, text)
+    return _removed(_classes(_whole(lines, least_words), lines, similarity, recall, stage), key)
 
 
 def repeated_passages(
@@ -164,10 +180,10 @@ def repeated_passages(
     first of each class stays, so every sentence stays somewhere.
     """
     stage = Staging(docs.sparkSession, "paragraphs")
-    lines = _lines(docs, least_words, key, text)
-    classes = _classes(lines, similarity, recall, stage)
-    first = classes.where(F.struct("key", "place", "start").eqNullSafe(F.col("kept"))).select("id", "key", "place").distinct()
-    staying = _matching(lines.where("long").withColumn("id", F.xxhash64("text")), first, "id", "key", "place").select("key", "place", "text")
+    lines = _lines(docs, key, text)
+    classes = _classes(_whole(lines, least_words), lines, similarity, recall, stage)
+    first = classes.where("long").where(F.struct("key", "place", "start").eqNullSafe(F.col("kept"))).select("id", "key", "place").distinct()
+    staying = _matching(lines.withColumn("id", F.xxhash64("text")), first, "id", "key", "place").select("key", "place", "text")
     inner = Staging(docs.sparkSession, "passages")
     staying = inner.save(staying, "lines")
 
@@ -180,7 +196,7 @@ def repeated_passages(
             yield pa.RecordBatch.from_arrays(columns, ["key", "place", "start", "long", "text"])
 
     runs = staying.mapInArrow(cut, f"key {dict(staying.dtypes)['key']}, place int, start long, long boolean, text string")
-    found = _classes(runs, similarity, recall, inner)
+    found = _classes(runs, staying, similarity, recall, inner)
     inner.drop("lines")
     return _removed(classes, key).unionByName(_removed(found, key))
 

@@ -14,6 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamtally.llm import decontaminate, fingerprints, jaccard_join, language, packing, paragraphs, sharding, substrings, token_store, warc
@@ -183,6 +184,14 @@ def test_short_lines_repeat_if_equal(spark):
     assert [(r.doc_id, r.paragraph, r.kept_doc_id, r.kept_paragraph) for r in found] == [(2, 2, 1, 0)]
 
 
+def test_passages_are_cut_from_their_own_lines(spark):
+    """Keys may repeat or be null, and a passage is found by its bytes."""
+    lines = spark.createDataFrame([(1, 0, "über a b c"), (1, 0, "another line"), (None, 2, "a b c")], "key long, place int, text string")
+    wanted = spark.createDataFrame([(1, 0, 6, 3, "a b"), (None, 2, 0, 5, "a b c")], "key long, place int, start long, bytes long, want string")
+    found = paragraphs._cut_out(lines, wanted.withColumn("id", F.xxhash64("want")).drop("want"))
+    assert sorted(r.text for r in found.collect()) == ["a b", "a b c"]
+
+
 def test_near_copies_of_a_paragraph_without_key_are_found(spark, texts):
     rows = [(None, texts[0]), (1, texts[1]), (2, texts[0])]
     found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
